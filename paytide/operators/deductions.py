@@ -12,14 +12,14 @@ from paytide.sources.tables import Tables
 def mandatory_deductions(employees: DataFrame, t: Tables) -> DataFrame:
     """Every mandatory type attached to each employee on the hire day, value = rate * 100.
 
-    The catalogue of mandatory types has a fixed handful of rows, so it is
-    broadcast and each employee fans out to at most that many rows.
+    The mandatory types come from the fixed-size catalogue as one array (a
+    scalar subquery), which each employee row explodes.
     """
-    mand = F.broadcast(t.deduction_types.where("is_mandatory")
-                       .select("is_mandatory", "deduction_type_id", "deduction_name", "rate"))
-    return (employees.select("doc", "hired_on", F.lit(True).alias("is_mandatory")).join(mand, "is_mandatory")
-            .select("doc", "deduction_type_id", "deduction_name", F.col("hired_on").alias("assoc_date"),
-                    (F.col("rate") * F.lit(100)).cast("decimal(10,2)").alias("value")))
+    mand = t.deduction_types.where("is_mandatory").select(
+        F.collect_list(F.struct("deduction_type_id", "deduction_name", "rate"))).scalar()
+    return (employees.select("doc", "hired_on", F.explode(mand).alias("_t"))
+            .select("doc", "_t.deduction_type_id", "_t.deduction_name", F.col("hired_on").alias("assoc_date"),
+                    (F.col("_t.rate") * F.lit(100)).cast("decimal(10,2)").alias("value")))
 
 
 def _typed_ops(t: Tables, employees: DataFrame) -> DataFrame:

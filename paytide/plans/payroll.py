@@ -14,12 +14,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytide.operators import analytics as an
 from paytide.operators import attendance as att
+from paytide.operators import audit as au
 from paytide.operators import days as dy
 from paytide.operators import deductions as ded
 from paytide.operators import employees as emp
 from paytide.operators import monthly as mon
 from paytide.operators import oplog
+from paytide.operators import quality as qa
+from paytide.operators import reports as rp
 from paytide.operators import shifts as sh
 from paytide.operators import weekly as wk
 from paytide.session import Materializer
@@ -208,3 +212,128 @@ class Payroll:
 
     def period_status(self) -> DataFrame:
         return mon.period_status(self.calendar.weeks, self.payroll_months(), self.closes, self.monthly)
+
+    # ---- quarantine, metrics, unpaid ---------------------------------------------
+    @cached_property
+    def quarantined(self) -> DataFrame:
+        return qa.quarantine(self.hire_decisions, self.removal_decisions, self.attach_decisions,
+                             self.detach_decisions, self.shift_decisions, self.attendance, self.t)
+
+    def quarantine(self) -> DataFrame:
+        return self.quarantined
+
+    def operation_metrics(self) -> DataFrame:
+        return qa.operation_metrics(self.t, self.quarantined)
+
+    @cached_property
+    def attendance_status(self) -> DataFrame:
+        """All clock rows; admitted ones carry the reason they are never paid."""
+        status = qa.paid_status(self.admitted, self.closes, self.shifts_at_close)
+        keep = ["source_file", "op_date", "seq", "doc", "entry_time", "exit_time", "admitted"]
+        rejected = self.attendance.where(~F.col("admitted")).select(
+            *keep, F.lit(None).cast("string").alias("unpaid_reason"))
+        return status.select(*keep, "unpaid_reason").unionByName(rejected)
+
+    @cached_property
+    def unpaid(self) -> DataFrame:
+        return qa.unpaid_attendance(qa.paid_status(self.admitted, self.closes, self.shifts_at_close))
+
+    def unpaid_attendance(self) -> DataFrame:
+        return self.unpaid
+
+    # ---- data quality ---------------------------------------------------------------
+    def dq_unique(self) -> DataFrame:
+        return qa.dq_unique(self.t, self.hire_decisions.where("admitted"))
+
+    def dq_orphans(self) -> DataFrame:
+        return qa.dq_orphans(self.t)
+
+    def dq_domain(self) -> DataFrame:
+        return qa.dq_domain(self.t)
+
+    def dq_nulls(self) -> DataFrame:
+        return qa.dq_nulls(self.t)
+
+    # ---- audit ------------------------------------------------------------------------
+    def login_audit(self) -> DataFrame:
+        return au.classify_logins(self.t.login_attempts, self.user_directory(), self.t.error_codes)
+
+    def audit_log(self) -> DataFrame:
+        return au.audit_log(self.hire_decisions, self.removal_decisions, self.shift_decisions, self.attendance)
+
+    # ---- statements and screens ------------------------------------------------------
+    def weekly_report(self) -> DataFrame:
+        return rp.weekly_report(self.weekly)
+
+    def weekly_deduction_report(self) -> DataFrame:
+        return rp.weekly_deduction_report(self.lines, self.validity, self.t.deduction_types)
+
+    def attendance_detail(self) -> DataFrame:
+        return rp.attendance_detail(self.hours_rows, self.employees_full)
+
+    def monthly_report(self) -> DataFrame:
+        return rp.monthly_report(self.monthly)
+
+    def monthly_deduction_report(self) -> DataFrame:
+        return rp.monthly_deduction_report(self.monthly_deductions(), self.validity, self.t.deduction_types)
+
+    def employee_list(self) -> DataFrame:
+        return rp.employee_list(self.employees_full)
+
+    def employee_search(self, filter_text: str | None = "") -> DataFrame:
+        return rp.employee_search(self.employees_full, filter_text)
+
+    # ---- management reports ------------------------------------------------------------
+    def payroll_cost_by_position(self) -> DataFrame:
+        return an.payroll_cost_by_position(self.weekly, self.employees_full)
+
+    def hours_by_shift(self) -> DataFrame:
+        return an.hours_by_shift(self.hours_rows)
+
+    def holiday_premium(self) -> DataFrame:
+        return an.holiday_premium(self.hours_rows, self.employees_full, self.t.holidays)
+
+    def headcount_by_month(self) -> DataFrame:
+        return an.headcount_by_month(self.payroll_months(), self.employees_full, self.admitted)
+
+    def deduction_totals_by_type(self) -> DataFrame:
+        return an.deduction_totals_by_type(self.lines)
+
+    def top_overtime_employees(self) -> DataFrame:
+        return an.top_overtime_employees(self.hours_rows)
+
+    def year_to_date_pay(self) -> DataFrame:
+        return an.year_to_date_pay(self.weekly)
+
+    def attendance_anomalies(self) -> DataFrame:
+        return an.attendance_anomalies(self.admitted)
+
+    def repeated_marks(self) -> DataFrame:
+        return an.repeated_marks(self.admitted, self.shifts)
+
+    def late_marks(self) -> DataFrame:
+        return an.late_marks(self.attendance_status)
+
+    def payroll_reconciliation(self) -> DataFrame:
+        return an.payroll_reconciliation(self.weekly, self.lines, self.monthly)
+
+    def login_outcomes_daily(self) -> DataFrame:
+        return an.login_outcomes_daily(self.login_audit())
+
+    def weekly_close_summary(self) -> DataFrame:
+        return an.weekly_close_summary(self.closes, self.weekly, self.unpaid)
+
+    def month_close_summary(self) -> DataFrame:
+        return an.month_close_summary(self.closes, self.monthly, self.monthly_deductions(), self.vacation_credits)
+
+    def shift_mix_by_week(self) -> DataFrame:
+        return an.shift_mix_by_week(self.shifts, self.admitted)
+
+    def deduction_enrollment(self) -> DataFrame:
+        return an.deduction_enrollment(self.payroll_months(), self.t.deduction_types, self.validity)
+
+    def net_pay_quantiles(self) -> DataFrame:
+        return an.net_pay_quantiles(self.weekly)
+
+    def distinct_workers_daily(self) -> DataFrame:
+        return an.distinct_workers_daily(self.admitted)
