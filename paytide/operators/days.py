@@ -31,11 +31,6 @@ NODE = ["source_file", "op_date"]
 CALENDAR_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = CALENDAR_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a (materialized) table only after checking its row count."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def employee_reason() -> F.Column:
     """Reason a clock row is invalid on employee or null grounds (null if valid)."""
     return (F.when(F.col("doc").isNull() | F.col("entry_time").isNull(), "missing_doc")
@@ -88,8 +83,18 @@ class Calendar:
 
 
 def resolve_calendar(t: Tables, employees: DataFrame, materialize: Materialize) -> Calendar:
+    """Run the commitment fixed point; each round materializes only its newly failed nodes."""
     clock = clock_with_employee(t, employees)
     nodes = materialize(all_nodes(t), "nodes")
+    # weeks and their days are bounded by the distinct operation dates; check once
+    small_calendar = nodes.select("op_date").distinct().count() * 7 <= CALENDAR_BROADCAST_ROWS
+
+    def calendar_of(failed_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        alive = nodes.join(failed_nodes, NODE, "left_anti")
+        weeks = build_weeks(alive.select("op_date").distinct())
+        days = week_days(weeks)
+        return weeks, (F.broadcast(days) if small_calendar else days)
+
     failed = materialize(clock.where(F.col("emp_reason").isNotNull()).select(*NODE).distinct(), "failed-0")
     pairs = materialize(
         clock.where(F.col("emp_reason").isNull()).select(*NODE, "entry_date").distinct()
@@ -97,9 +102,7 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize: Materialize)
     iterations = 0
     while True:
         iterations += 1
-        alive = nodes.join(failed, NODE, "left_anti")
-        weeks = materialize(build_weeks(alive.select("op_date").distinct()), "weeks")
-        days = bounded_broadcast(materialize(week_days(weeks), "week-days"))
+        _, days = calendar_of(failed)
         live_pairs = pairs.join(failed, NODE, "left_anti")
         bad = (live_pairs.join(days, live_pairs.entry_date == days.day, "left")
                .where(F.col("week_start").isNull() | (F.col("week_start") > F.col("op_date")))
@@ -107,7 +110,12 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize: Materialize)
         bad = materialize(bad, f"failed-{iterations}")
         if bad.isEmpty():
             break
-        failed = materialize(failed.unionByName(bad).distinct(), f"failed-all-{iterations}")
+        failed = failed.unionByName(bad)
+    weeks, _ = calendar_of(failed)
+    weeks = materialize(weeks, "weeks")
+    days = week_days(weeks)
+    days = materialize(days, "week-days")
+    days = F.broadcast(days) if small_calendar else days
     node_status = nodes.join(failed.withColumn("_f", F.lit(True)), NODE, "left") \
         .select(*NODE, F.col("_f").isNull().alias("committed"))
     node_status = materialize(node_status, "node-status")
