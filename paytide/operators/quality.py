@@ -171,3 +171,74 @@ def dq_domain(t: Tables) -> DataFrame:
         part = agg.select(F.inline(arr)).select("rule", F.lit(table).alias("table_name"), "violations")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---- reference SQL (standard SQL over the input tables registered as views) -------------
+
+DQ_ORPHANS_SQL = """
+WITH hire_docs AS (SELECT DISTINCT doc FROM hire_ops WHERE doc IS NOT NULL),
+checked(table_name, column_name) AS (VALUES
+  ('hire_ops', 'position_name'), ('deduction_ops', 'deduction_name'), ('shift_ops', 'shift_name'),
+  ('removal_ops', 'doc'), ('deduction_ops', 'doc'), ('shift_ops', 'doc'), ('clock_marks', 'doc')),
+orphans AS (
+  SELECT 'hire_ops' AS t, 'position_name' AS c, position_name AS v FROM hire_ops h
+   WHERE position_name IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM positions p WHERE p.position_name = h.position_name)
+  UNION ALL
+  SELECT 'deduction_ops', 'deduction_name', deduction_name FROM deduction_ops d
+   WHERE deduction_name IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM deduction_types x WHERE x.deduction_name = d.deduction_name)
+  UNION ALL
+  SELECT 'shift_ops', 'shift_name', shift_name FROM shift_ops s
+   WHERE shift_name IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM shift_types x WHERE x.shift_name = s.shift_name)
+  UNION ALL
+  SELECT 'removal_ops', 'doc', doc FROM removal_ops r
+   WHERE doc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hire_docs h WHERE h.doc = r.doc)
+  UNION ALL
+  SELECT 'deduction_ops', 'doc', doc FROM deduction_ops r
+   WHERE doc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hire_docs h WHERE h.doc = r.doc)
+  UNION ALL
+  SELECT 'shift_ops', 'doc', doc FROM shift_ops r
+   WHERE doc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hire_docs h WHERE h.doc = r.doc)
+  UNION ALL
+  SELECT 'clock_marks', 'doc', doc FROM clock_marks r
+   WHERE doc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hire_docs h WHERE h.doc = r.doc))
+SELECT k.table_name, k.column_name, count(o.v) AS orphan_rows, count(DISTINCT o.v) AS orphan_values
+FROM checked k LEFT JOIN orphans o ON o.t = k.table_name AND o.c = k.column_name
+GROUP BY k.table_name, k.column_name
+"""
+
+DQ_DOMAIN_SQL = """
+SELECT 'hire_user_type' AS rule, 'hire_ops' AS table_name,
+       count(CASE WHEN user_type NOT IN (1, 2) THEN 1 END) AS violations FROM hire_ops
+UNION ALL
+SELECT 'app_user_type', 'app_users', count(CASE WHEN user_type NOT IN (1, 2) THEN 1 END) FROM app_users
+UNION ALL
+SELECT 'deduction_action', 'deduction_ops',
+       count(CASE WHEN action NOT IN ('attach', 'detach') THEN 1 END) FROM deduction_ops
+UNION ALL
+SELECT 'attach_amount', 'deduction_ops',
+       count(CASE WHEN action = 'attach' AND fixed_amount <= 0 THEN 1 END) FROM deduction_ops
+UNION ALL
+SELECT 'exit_before_entry', 'clock_marks', count(CASE WHEN exit_time < entry_time THEN 1 END) FROM clock_marks
+UNION ALL
+SELECT 'span_over_24h', 'clock_marks',
+       count(CASE WHEN epoch_us(exit_time) - epoch_us(entry_time) > 86400000000 THEN 1 END) FROM clock_marks
+UNION ALL
+SELECT 'entry_after_op_date', 'clock_marks',
+       count(CASE WHEN CAST(entry_time AS DATE) > op_date THEN 1 END) FROM clock_marks
+UNION ALL
+SELECT 'shift_time_format', 'shift_types',
+       count(CASE WHEN NOT regexp_matches(start_time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+                    OR NOT regexp_matches(end_time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$') THEN 1 END)
+FROM shift_types
+UNION ALL
+SELECT 'rate_range', 'deduction_types', count(CASE WHEN rate < 0 OR rate > 1 THEN 1 END) FROM deduction_types
+"""
+
+# Null counts: one SELECT per (table, column) of the declared schemas.
+DQ_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, "
+    f"count(*) - count({col}) AS nulls FROM {table}"
+    for table, schema in SCHEMAS.items() for col in schema.fieldNames())
