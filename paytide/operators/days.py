@@ -14,8 +14,6 @@ The fixed point iterates on small tables only: the distinct
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,6 @@ from paytide.functions.calendar import (greedy_week_starts, month_label, thursda
 from paytide.functions.skew import salted_join
 from paytide.sources.tables import OPERATIONS, Tables
 
-Materialize = Callable[[DataFrame, str], DataFrame]
 NODE = ["source_file", "op_date"]
 # Calendar tables hold at most one row per calendar day of the operation span;
 # beyond this many rows they are joined by shuffle instead of broadcast.
@@ -80,9 +77,10 @@ class Calendar:
     days: DataFrame           # (day, week_start), broadcast-ready
     clock: DataFrame          # clock rows with emp_reason, entry_date, hired_on, removed_on
     iterations: int
+    pairs: DataFrame          # (node, entry_date) of clock rows valid on employee grounds
 
 
-def resolve_calendar(t: Tables, employees: DataFrame, materialize: Materialize) -> Calendar:
+def resolve_calendar(t: Tables, employees: DataFrame, materialize) -> Calendar:
     """Run the commitment fixed point; each round materializes only its newly failed nodes."""
     clock = clock_with_employee(t, employees)
     nodes = materialize(all_nodes(t), "nodes")
@@ -95,10 +93,11 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize: Materialize)
         days = week_days(weeks)
         return weeks, (F.broadcast(days) if small_calendar else days)
 
-    failed = materialize(clock.where(F.col("emp_reason").isNotNull()).select(*NODE).distinct(), "failed-0")
-    pairs = materialize(
-        clock.where(F.col("emp_reason").isNull()).select(*NODE, "entry_date").distinct()
-        .join(failed, NODE, "left_anti"), "pairs")
+    # one pass over the clock rows: per (node, entry date), whether any row is invalid on employee grounds
+    per_pair = materialize(
+        clock.groupBy(*NODE, "entry_date").agg(F.max(F.col("emp_reason").isNotNull()).alias("_bad")), "pairs-all")
+    failed = materialize(per_pair.where("_bad").select(*NODE).distinct(), "failed-0")
+    pairs = per_pair.where(~F.col("_bad")).select(*NODE, "entry_date").join(failed, NODE, "left_anti")
     iterations = 0
     while True:
         iterations += 1
@@ -107,8 +106,8 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize: Materialize)
         bad = (live_pairs.join(days, live_pairs.entry_date == days.day, "left")
                .where(F.col("week_start").isNull() | (F.col("week_start") > F.col("op_date")))
                .select(*NODE).distinct())
-        bad = materialize(bad, f"failed-{iterations}")
-        if bad.isEmpty():
+        bad, n_bad = materialize.counted(bad, f"failed-{iterations}")
+        if n_bad == 0:
             break
         failed = failed.unionByName(bad)
     weeks, _ = calendar_of(failed)
@@ -119,7 +118,7 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize: Materialize)
     node_status = nodes.join(failed.withColumn("_f", F.lit(True)), NODE, "left") \
         .select(*NODE, F.col("_f").isNull().alias("committed"))
     node_status = materialize(node_status, "node-status")
-    return Calendar(node_status, weeks, days, clock, iterations)
+    return Calendar(node_status, weeks, days, clock, iterations, pairs)
 
 
 def attendance_rows(cal: Calendar) -> DataFrame:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytide.sources.tables import Tables
 
-Materialize = Callable[[DataFrame, str], DataFrame]
 
 
 def with_copy_no(df: DataFrame) -> DataFrame:
@@ -27,7 +24,7 @@ def processing_order(*extra: str):
     return F.struct("op_date", "source_file", "seq", *extra)
 
 
-def hire_admission_frame(t: Tables, materialize: Materialize) -> DataFrame:
+def hire_admission_frame(t: Tables, materialize) -> DataFrame:
     """Decide every hire row, reproducing the sequential first-come rule set-based.
 
     A hire is admitted when its position is known, user_type and both keys are
@@ -58,14 +55,14 @@ def hire_admission_frame(t: Tables, materialize: Materialize) -> DataFrame:
         acc = (remaining.join(by_doc, "doc").join(by_user, "username")
                .where((F.col("ord") == F.col("_md")) & (F.col("ord") == F.col("_mu")))
                .select("doc", "username", "ord"))
-        acc = materialize(acc, "hire-round")
-        if acc.isEmpty():
+        acc, n_acc = materialize.counted(acc, "hire-round")
+        if n_acc == 0:
             break
         accepted = acc if accepted is None else accepted.unionByName(acc)
         remaining = (remaining.join(acc.select("doc"), "doc", "left_anti")
                      .join(acc.select("username"), "username", "left_anti"))
-        remaining = materialize(remaining, "hire-remaining")
-        if remaining.isEmpty():
+        remaining, n_left = materialize.counted(remaining, "hire-remaining")
+        if n_left == 0:
             break
 
     if accepted is None:
@@ -98,9 +95,10 @@ def removal_decisions(t: Tables, hired: DataFrame) -> DataFrame:
     Valid = the doc is an employee hired on or before the row's op_date.
     Later valid rows are 'already_removed'; invalid rows 'unknown_employee'.
     """
-    r = with_copy_no(t.removal_ops).join(hired.select("doc", "hired_on"), "doc", "left")
+    r = t.removal_ops.join(hired.select("doc", "hired_on"), "doc", "left")
     valid = F.col("hired_on").isNotNull() & (F.col("hired_on") <= F.col("op_date"))
-    w = Window.partitionBy("doc", "_valid").orderBy("op_date", "source_file", "seq", "copy_no")
+    # identical deliveries tie in this order; either may be the effective one
+    w = Window.partitionBy("doc", "_valid").orderBy("op_date", "source_file", "seq")
     r = r.withColumn("_valid", valid).withColumn("_n", F.row_number().over(w))
     reason = (F.when(~F.col("_valid"), "unknown_employee")
               .when(F.col("_n") > 1, "already_removed"))

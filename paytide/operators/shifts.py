@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from paytide.functions.skew import salted_join
 from paytide.functions.timecalc import hour_limit
 from paytide.operators.days import NODE, Calendar
-from paytide.operators.employees import with_copy_no
 from paytide.sources.tables import Tables
 
 
@@ -22,7 +21,7 @@ def shift_decisions(t: Tables, employees: DataFrame, cal: Calendar) -> DataFrame
     """
     types = F.broadcast(t.shift_types.select("shift_name", F.lit(True).alias("_known")))
     days = cal.days.withColumnRenamed("week_start", "_wk")
-    s = with_copy_no(t.shift_ops)
+    s = t.shift_ops
     s = salted_join(s, employees.select("doc", "hired_on", "removed_on"), "doc", "left",
                     spread=F.hash("source_file", "op_date", "seq"))
     s = (s.join(cal.nodes, NODE, "left")
@@ -40,7 +39,8 @@ def shift_decisions(t: Tables, employees: DataFrame, cal: Calendar) -> DataFrame
 
 
 def _last_shift(counting: DataFrame) -> DataFrame:
-    ord_ = F.struct("op_date", "source_file", "seq", "copy_no")
+    # identical deliveries of one address tie, and carry the same values
+    ord_ = F.struct("op_date", "source_file", "seq")
     return (counting.groupBy("doc", F.col("assigned_week").alias("week_start"))
             .agg(F.max_by(F.struct("shift_name", F.col("op_date").alias("assigned_on")), ord_).alias("_last"),
                  F.count("*").alias("rows"))

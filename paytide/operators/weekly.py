@@ -9,17 +9,20 @@ from paytide.constants import CCSS_TYPE_ID, THURSDAY
 from paytide.functions.timecalc import (MONEY_T, deduction_amount, hours_from_micro, pay_amounts,
                                         round_money)
 from paytide.operators.attendance import hours_sums, with_hours
-from paytide.operators.days import Calendar, committed_dates
+from paytide.operators.days import NODE, Calendar, committed_dates
 from paytide.operators.deductions import active_at
 
 
-def close_schedule(cal: Calendar, admitted: DataFrame) -> DataFrame:
+def close_schedule(cal: Calendar) -> DataFrame:
     """Committed Thursday op dates on or after the first admitted clock row's op date.
 
     Each closes the payroll week containing it; a Thursday that is the last
-    day of its month also runs the month close.
+    day of its month also runs the month close. A committed node holds only
+    valid clock rows, so the first admitted op date is the first committed
+    node having clock rows, read from the small (node, entry date) table.
     """
-    first = admitted.select(F.min("op_date")).scalar()
+    with_clock = cal.pairs.select(*NODE).distinct().join(cal.nodes.where("committed"), NODE, "left_semi")
+    first = with_clock.select(F.min("op_date")).scalar()
     closes = (committed_dates(cal)
               .where((F.dayofweek("op_date") == THURSDAY) & (F.col("op_date") >= first))
               .select(F.col("op_date").alias("close_date")))

@@ -78,9 +78,8 @@ class Payroll:
 
     @cached_property
     def validity(self) -> DataFrame:
-        v = ded.deduction_validity(self.mandatory_deductions(), self.attach_decisions, self.t,
-                                   self.employees_full)
-        return self.materialize(v, "deduction-validity")
+        return ded.deduction_validity(self.mandatory_deductions(), self.attach_decisions, self.t,
+                                      self.employees_full)
 
     def deduction_validity(self) -> DataFrame:
         return self.validity
@@ -117,7 +116,7 @@ class Payroll:
 
     @cached_property
     def closes(self) -> DataFrame:
-        return self.materialize(wk.close_schedule(self.calendar, self.admitted), "closes")
+        return self.materialize(wk.close_schedule(self.calendar), "closes")
 
     def close_schedule(self) -> DataFrame:
         return self.closes
@@ -166,7 +165,10 @@ class Payroll:
 
     @cached_property
     def weekly_calc(self) -> DataFrame:
-        return wk.weekly_calc(self.admitted, self.closes, self.shifts_at_close, self.employees_full, self.t)
+        # one row per paid employee-week, read by the payroll, the voluntary
+        # deductions and the lines: written once instead of recomputed by each
+        calc = wk.weekly_calc(self.admitted, self.closes, self.shifts_at_close, self.employees_full, self.t)
+        return self.materialize(calc, "weekly-calc")
 
     @cached_property
     def voluntary_items(self) -> DataFrame:

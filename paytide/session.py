@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -74,7 +75,12 @@ class Materializer:
         self._n = 0
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        return self.counted(df, name)[0]
+
+    def counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """Materialize and return the row count, observed while writing (no second job)."""
         self._n += 1
         path = f"{self.root}/{self._n:03d}-{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        obs = Observation(f"rows-{self._n}")
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), int(obs.get["n"])
