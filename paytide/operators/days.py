@@ -83,9 +83,11 @@ class Calendar:
 def resolve_calendar(t: Tables, employees: DataFrame, materialize) -> Calendar:
     """Run the commitment fixed point; each round materializes only its newly failed nodes."""
     clock = clock_with_employee(t, employees)
-    nodes = materialize(all_nodes(t), "nodes")
-    # weeks and their days are bounded by the distinct operation dates; check once
-    small_calendar = nodes.select("op_date").distinct().count() * 7 <= CALENDAR_BROADCAST_ROWS
+    nodes, n_nodes = materialize.counted(all_nodes(t), "nodes")
+    # weeks and their days are bounded by the distinct operation dates (at most
+    # one per node); check once, counting dates only when the node count is large
+    small_calendar = (n_nodes * 7 <= CALENDAR_BROADCAST_ROWS or
+                      nodes.select("op_date").distinct().count() * 7 <= CALENDAR_BROADCAST_ROWS)
 
     def calendar_of(failed_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         alive = nodes.join(failed_nodes, NODE, "left_anti")

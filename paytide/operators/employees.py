@@ -45,7 +45,9 @@ def hire_admission_frame(t: Tables, materialize) -> DataFrame:
     pre = (F.when(F.col("_pos_ok").isNull(), "unknown_position")
            .when(F.col("user_type").isNull(), "missing_user_type")
            .when(F.col("doc").isNull() | F.col("username").isNull(), "missing_key"))
-    h = materialize(h.withColumn("pre_reason", pre), "hires")
+    # not materialized: identical deliveries may swap copy numbers between
+    # evaluations, which changes nothing since they are equal rows
+    h = h.withColumn("pre_reason", pre)
 
     remaining = h.where(F.col("pre_reason").isNull() & F.col("_reserved").isNull()).select("doc", "username", "ord")
     accepted: DataFrame | None = None
