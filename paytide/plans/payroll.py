@@ -26,7 +26,7 @@ from paytide.operators import quality as qa
 from paytide.operators import reports as rp
 from paytide.operators import shifts as sh
 from paytide.operators import weekly as wk
-from paytide.session import Materializer
+from paytide.session import Materializer, use_utc
 from paytide.sources.tables import Tables, read_tables
 
 
@@ -34,6 +34,7 @@ class Payroll:
     """All payroll datasets derived from one set of input tables."""
 
     def __init__(self, spark: SparkSession, tables: Tables):
+        use_utc(spark)
         self.spark = spark
         self.t = tables
         self.materialize = Materializer(spark)

@@ -37,6 +37,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Operation timestamps are wall-clock times stored as UTC; calendar dates of
+    entries and HH:mm renderings are only right when the session reads them in
+    UTC, so the jobs set it rather than depend on the caller's default.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only in local mode.
 
