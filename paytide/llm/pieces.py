@@ -9,10 +9,10 @@ All segments that a batch adds are checked against the sentencepiece library.
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
+from itertools import batched, chain, pairwise
 
 import pyarrow as pa
 import sentencepiece
@@ -23,10 +23,26 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from paytide.llm.staging import map_batches, sliced
 
 SPACE = "▁"
-REMEMBERED = 500_000  # segments; a full memory becomes the older one, which is dropped at the next change
+REMEMBERED = 600_000  # segments; a full memory becomes the older one, which is dropped at the next change
+CHECKED_AT_ONCE = 2000
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 
+class Segments(dict):
+    """Ids by segment; looks for missing ones in an older memory and encodes the rest, which `new` lists."""
+
+    def __init__(self, merge: Callable[[str], tuple[int, ...]], older: dict[str, tuple[int, ...]]):
+        super().__init__()
+        self.merge, self.older, self.new = merge, older, {}
+
+    def __missing__(self, segment: str) -> tuple[int, ...]:
+        ids = self.older.get(segment)
+        if ids is None:
+            ids = self.new[segment] = self.merge(segment)
+        self[segment] = ids
+        return ids
+
+
 class PieceModel:
     """A merge-type vocabulary with byte fallback that leaves texts as they are but for spaces."""
 
@@ -45,8 +61,7 @@ class PieceModel:
         self.bytes_of = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else bytes([i - first]) if p.type == BYTE
                          else " ⁇ ".encode() if p.type == UNKNOWN else b"" for i, p in enumerate(spec.pieces)]
         self.segment = self._segments()
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.known = Segments(self.merge, {})
 
     def _segments(self) -> re.Pattern:
         """Splits a text where no piece can reach across."""
@@ -61,54 +76,50 @@ class PieceModel:
             raise ValueError("pieces of this vocabulary reach across spaces or lines")
         return found
 
-    def merge(self, segment: str) -> list[int]:
+    def merge(self, segment: str) -> tuple[int, ...]:
         """Ids of one segment, from an agenda of adjacent pairs ordered by score and place."""
-        symbols, score = list(segment.replace(" ", SPACE)), self.score
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        agenda = []
-
-        def propose(i: int, j: int) -> None:
-            if i >= 0 and j < len(symbols) and (found := score.get(symbols[i] + symbols[j])):
-                heapq.heappush(agenda, (found[0], i, j, symbols[i] + symbols[j]))
-
-        for i in range(len(symbols) - 1):
-            propose(i, i + 1)
+        symbols, score, end = list(segment.replace(" ", SPACE)), self.score, len(segment)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        pairs = [a + b for a, b in pairwise(symbols)]
+        agenda = [(score[p][0], i, i + 1, p) for i, p in enumerate(pairs) if p in score]
+        heapify(agenda)
         while agenda:
-            _, i, j, piece = heapq.heappop(agenda)
-            if not symbols[i] or not symbols[j] or after[i] != j or symbols[i] + symbols[j] != piece:
+            _, i, j, piece = heappop(agenda)
+            if after[i] != j or not symbols[j] or symbols[i] + symbols[j] != piece:
                 continue  # one of the two has been merged meanwhile
-            symbols[i], symbols[j], after[i] = piece, "", after[j]
-            if after[j] < len(symbols):
-                before[after[j]] = i
-            propose(before[i], i)
-            propose(i, after[i])
+            k, h = after[j], before[i]
+            symbols[i], symbols[j], after[i], after[j] = piece, "", k, -1
+            if k < end:
+                before[k] = i
+                if (wider := piece + symbols[k]) in score:
+                    heappush(agenda, (score[wider][0], i, k, wider))
+            if h >= 0 and (wider := symbols[h] + piece) in score:
+                heappush(agenda, (score[wider][0], h, i, wider))
         ids = []
         for s in filter(None, symbols):
             ids += [score[s][1]] if s in score else [self.byte_ids[b] for b in s.encode()]
-        return ids
+        return tuple(ids)
 
-    def learn(self, segments: set[str]) -> None:
-        """Encode new segments and compare them with the library's ids.
+    def check(self, made: dict[str, tuple[int, ...]]) -> None:
+        """Compare new segments with the library's ids.
 
         Lines keep the segments apart there, as no piece holds a line break.
         """
-        made, line = {s: self.merge(s) for s in segments}, [self.byte_ids[10]]
-        expected = [*self.merge(" "), *chain.from_iterable(line + ids for ids in made.values())]
-        if made and self.library.encode("".join("\n" + s for s in made)) != expected:
-            raise ValueError("the ids differ from those of the sentencepiece library")
-        self.known |= made
+        first, line = self.merge(" "), (self.byte_ids[10],)
+        for some in batched(made.items(), CHECKED_AT_ONCE):
+            expected = [*first, *chain.from_iterable(line + ids for _, ids in some)]
+            if self.library.encode("".join("\n" + s for s, _ in some)) != expected:
+                raise ValueError("the ids differ from those of the sentencepiece library")
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, without an end id."""
-        split = [self.segment.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        wanted = set(chain.from_iterable(split))
         if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        wanted -= self.known.keys()
-        again = wanted & self.older.keys()
-        self.known |= {s: self.older[s] for s in again}
-        self.learn(wanted - again)
-        return [list(chain.from_iterable(map(self.known.__getitem__, s))) for s in split]
+            self.known = Segments(self.merge, dict(self.known))
+        ids = [list(chain.from_iterable(map(self.known.__getitem__, self.segment.findall(" " + t.replace(SPACE, " "))))) if t else []
+               for t in texts]
+        self.check(self.known.new)
+        self.known.new = {}
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of `ids`, without the space that encoding puts first."""
