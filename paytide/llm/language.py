@@ -21,11 +21,10 @@ UNDETERMINED = "und"
 
 def trigrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(row, bucket) of every trigram with a letter in its middle."""
-    for codes, starts, rows in portions(texts, overlap=2):
+    for codes, starts, rows, cuts in portions(texts, overlap=2):
         mixed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
         counted = codes[1:-1] != SPACE
-        inner = starts[1:][rows[1:] == rows[:-1]]  # where a long text goes on, the next part counts this trigram
-        counted[inner - 3] = False
+        counted[cuts - 3] = False  # the next part of the text counts these
         at, = np.nonzero(counted)
         yield rows[np.searchsorted(starts, at, "right") - 1], ((mixed[at] * np.uint32(0x27D4EB2F)) >> np.uint32(16)).astype(np.int64)
 

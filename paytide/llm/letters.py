@@ -25,17 +25,19 @@ def powers(factor: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(2 * PORTION + 64, factor, np.uint64)]))
 
 
-def portions(texts: list[str | None], overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(codes, starts, rows): folded texts side by side, where each part starts, and the text it is from.
+def portions(texts: list[str | None], overlap: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(codes, starts, rows, cuts): folded texts side by side, where each part starts, the text it is from, and
+    where those parts end whose text goes on.
 
     Every part ends with a space of its own. Texts longer than a portion are cut
     at a space if they have one there; the next part repeats `overlap` characters.
     """
-    parts, rows, held = [], [], 0
+    parts, rows, more, held = [], [], [], 0
 
-    def folded() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def folded() -> tuple[np.ndarray, ...]:
         codes = folding()[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
-        return codes, np.cumsum([0, *map(len, parts)])[:-1], np.array(rows)
+        stops = np.cumsum([*map(len, parts)])
+        return codes, stops - [*map(len, parts)], np.array(rows), stops[np.array(more)]
 
     for row, text in enumerate(texts):
         text, at = f" {text or ''} ", 0
@@ -44,9 +46,10 @@ def portions(texts: list[str | None], overlap: int) -> Iterator[tuple[np.ndarray
             stop = stop if stop > at else at + PORTION
             if parts and held + stop - at > PORTION:
                 yield folded()
-                parts, rows, held = [], [], 0
+                parts, rows, more, held = [], [], [], 0
             parts.append(text[at:stop + overlap] + " ")
             rows.append(row)
+            more.append(stop < len(text))
             held += len(parts[-1])
             at = stop
     if parts:

@@ -32,7 +32,7 @@ def features(texts: list[str | None], wanted: np.ndarray | None = None) -> tuple
     if wanted is not None:
         likely = np.zeros(1 << 16, bool)
         likely[wanted & np.uint64(0xFFFF)] = True
-    for codes, starts, rows in portions(texts, overlap=0):
+    for codes, starts, rows, _ in portions(texts, overlap=0):
         for at, hashes in word_prefixes(codes, PREFIXES):
             if wanted is not None:
                 near = likely[hashes & np.uint64(0xFFFF)]
