@@ -6,10 +6,16 @@ a fresh `Payroll` over the whole tables and returns one lazy result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paytide.operators.audit import append_events
 from paytide.plans import catalog, export, replay
 from paytide.plans.payroll import Payroll
+from paytide.session import new_folder, use_utc
+from paytide.sources import received
+from paytide.sources.tables import read_table
 from paytide.streaming import live, operations
 
 
@@ -17,173 +23,71 @@ def _p(spark: SparkSession, base: str) -> Payroll:
     return Payroll.from_path(spark, base)
 
 
-def operation_log(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).operation_log()
-
-def hire_admission(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).hire_admission()
-
-def employee_state(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).employee_state()
-
-def user_directory(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).user_directory()
-
-def mandatory_deductions(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).mandatory_deductions()
-
-def deduction_validity(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).deduction_validity()
-
-def committed_days(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).committed_days()
-
-def payroll_weeks(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).payroll_weeks()
-
-def payroll_months(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).payroll_months()
-
-def attendance_admission(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).attendance_admission()
-
-def quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).quarantine()
-
-def close_schedule(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).close_schedule()
-
-def attendance_hours(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).attendance_hours()
-
-def hours_split(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).hours_split()
-
-def weekly_gross(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).weekly_gross()
-
-def weekly_payroll(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).weekly_payroll()
-
-def weekly_deduction_lines(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).weekly_deduction_lines()
-
-def weekly_voluntary(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).weekly_voluntary()
-
-def shift_calendar(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).shift_calendar()
-
-def monthly_payroll(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).monthly_payroll()
-
-def monthly_deductions(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).monthly_deductions()
-
-def monthly_payroll_complete(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).monthly_payroll_complete()
-
-def vacation_accrual(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).vacation_accrual()
-
-def period_status(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).period_status()
-
-def weekly_report(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).weekly_report()
-
-def weekly_deduction_report(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).weekly_deduction_report()
-
-def attendance_detail(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).attendance_detail()
-
-def monthly_report(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).monthly_report()
-
-def monthly_deduction_report(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).monthly_deduction_report()
-
-def employee_list(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).employee_list()
-
-def login_audit(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).login_audit()
-
-def audit_log(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).audit_log()
-
-def operation_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).operation_metrics()
-
-def unpaid_attendance(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).unpaid_attendance()
-
-def dq_unique(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).dq_unique()
-
-def dq_orphans(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).dq_orphans()
-
-def dq_domain(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).dq_domain()
-
-def dq_nulls(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).dq_nulls()
-
-def payroll_cost_by_position(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).payroll_cost_by_position()
-
-def hours_by_shift(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).hours_by_shift()
-
-def holiday_premium(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).holiday_premium()
-
-def headcount_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).headcount_by_month()
-
-def deduction_totals_by_type(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).deduction_totals_by_type()
-
-def top_overtime_employees(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).top_overtime_employees()
-
-def year_to_date_pay(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).year_to_date_pay()
-
-def attendance_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).attendance_anomalies()
-
-def repeated_marks(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).repeated_marks()
-
-def late_marks(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).late_marks()
-
-def payroll_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).payroll_reconciliation()
-
-def login_outcomes_daily(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).login_outcomes_daily()
-
-def weekly_close_summary(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).weekly_close_summary()
-
-def month_close_summary(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).month_close_summary()
-
-def shift_mix_by_week(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).shift_mix_by_week()
-
-def deduction_enrollment(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).deduction_enrollment()
-
-def net_pay_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).net_pay_quantiles()
-
-def distinct_workers_daily(spark: SparkSession, base: str) -> DataFrame:
-    return _p(spark, base).distinct_workers_daily()
+def dataset(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that returns one dataset of `Payroll`."""
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        return getattr(_p(spark, base), name)()
+
+    job.__name__ = name
+    return job
+
+
+operation_log = dataset("operation_log")
+hire_admission = dataset("hire_admission")
+employee_state = dataset("employee_state")
+user_directory = dataset("user_directory")
+mandatory_deductions = dataset("mandatory_deductions")
+deduction_validity = dataset("deduction_validity")
+committed_days = dataset("committed_days")
+payroll_weeks = dataset("payroll_weeks")
+payroll_months = dataset("payroll_months")
+attendance_admission = dataset("attendance_admission")
+quarantine = dataset("quarantine")
+close_schedule = dataset("close_schedule")
+attendance_hours = dataset("attendance_hours")
+hours_split = dataset("hours_split")
+weekly_gross = dataset("weekly_gross")
+weekly_payroll = dataset("weekly_payroll")
+weekly_deduction_lines = dataset("weekly_deduction_lines")
+weekly_voluntary = dataset("weekly_voluntary")
+shift_calendar = dataset("shift_calendar")
+monthly_payroll = dataset("monthly_payroll")
+monthly_deductions = dataset("monthly_deductions")
+monthly_payroll_complete = dataset("monthly_payroll_complete")
+vacation_accrual = dataset("vacation_accrual")
+period_status = dataset("period_status")
+weekly_report = dataset("weekly_report")
+weekly_deduction_report = dataset("weekly_deduction_report")
+attendance_detail = dataset("attendance_detail")
+monthly_report = dataset("monthly_report")
+monthly_deduction_report = dataset("monthly_deduction_report")
+employee_list = dataset("employee_list")
+login_audit = dataset("login_audit")
+audit_log = dataset("audit_log")
+operation_metrics = dataset("operation_metrics")
+unpaid_attendance = dataset("unpaid_attendance")
+dq_unique = dataset("dq_unique")
+dq_orphans = dataset("dq_orphans")
+dq_domain = dataset("dq_domain")
+dq_nulls = dataset("dq_nulls")
+payroll_cost_by_position = dataset("payroll_cost_by_position")
+hours_by_shift = dataset("hours_by_shift")
+holiday_premium = dataset("holiday_premium")
+headcount_by_month = dataset("headcount_by_month")
+deduction_totals_by_type = dataset("deduction_totals_by_type")
+top_overtime_employees = dataset("top_overtime_employees")
+year_to_date_pay = dataset("year_to_date_pay")
+attendance_anomalies = dataset("attendance_anomalies")
+repeated_marks = dataset("repeated_marks")
+late_marks = dataset("late_marks")
+payroll_reconciliation = dataset("payroll_reconciliation")
+login_outcomes_daily = dataset("login_outcomes_daily")
+weekly_close_summary = dataset("weekly_close_summary")
+month_close_summary = dataset("month_close_summary")
+shift_mix_by_week = dataset("shift_mix_by_week")
+deduction_enrollment = dataset("deduction_enrollment")
+net_pay_quantiles = dataset("net_pay_quantiles")
+distinct_workers_daily = dataset("distinct_workers_daily")
 
 
 def employee_search(spark: SparkSession, base: str, filter_text: str | None = "") -> DataFrame:
@@ -219,3 +123,36 @@ def catalog_load(spark: SparkSession, base: str) -> DataFrame:
 
 def employee_statement_export(spark: SparkSession, base: str) -> DataFrame:
     return export.employee_statement_export(spark, base)
+
+
+deduction_changes_by_close = dataset("deduction_changes_by_close")
+employee_history = dataset("employee_history")
+
+
+def audit_trail(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Append all audit events to the log at `store` (a new one when not given) and return it."""
+    events = _p(spark, base).audit_trail(read_table(spark, base, "search_requests"), read_table(spark, base, "event_types"))
+    return append_events(events, store or new_folder(spark, "audit"))
+
+
+def movement_ledger(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the ledger to `out` (a new folder when not given) and return it."""
+    ledger, out = _p(spark, base).movement_ledger(read_table(spark, base, "movement_types")), out or new_folder(spark, "ledger")
+    ledger.write.mode("overwrite").parquet(out)
+    return spark.read.schema(ledger.schema).parquet(out)
+
+
+back_pay = dataset("back_pay")
+shift_punctuality = dataset("shift_punctuality")
+
+
+def document_receipts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Receipts of the operation documents received; what was read goes to `out` (a new folder when not given)."""
+    use_utc(spark)
+    return received.document_receipts(read_table(spark, base, "received_documents"), out or new_folder(spark, "received"))
+
+
+def type_catalog_load(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Load the types in the catalogue documents received into `store` (a new folder when not given)."""
+    use_utc(spark)
+    return received.type_catalog_load(read_table(spark, base, "received_documents"), store or new_folder(spark, "types"))

@@ -9,6 +9,10 @@ from paytide.constants import (CODE_OK, CODE_UNKNOWN_USER, CODE_WRONG_PASSWORD,
                                EVENT_FILTER_QUERY, EVENT_HIRE, EVENT_LOGIN_FAILED, EVENT_LOGIN_OK,
                                EVENT_LOGOUT, EVENT_REMOVAL, EVENT_SHIFT, SUCCESS_MESSAGE)
 from paytide.functions.timecalc import round_money
+from paytide.sources.stored import read_stored
+
+AUDIT_COLUMNS = ["event_type_id", "event_name", "origin_id", "op_date", "source_file", "seq", "subject", "post_ip", "posted_at",
+                 "filter_text", "description"]
 
 LOGIN_COLUMNS = ["attempt_id", "attempted_at", "username", "client_ip", "event_type_id", "result_code",
                  "message", "role"]
@@ -23,16 +27,17 @@ def classify_logins(attempts: DataFrame, directory: DataFrame, error_codes: Data
     Password tokens are compared but never written to the output.
     """
     acc = directory.select("username", F.col("password_token").alias("_token"),
-                           F.col("user_type").alias("_role"), F.col("created_on").alias("_created"))
+                           F.col("user_type").alias("_role"), F.col("created_on").alias("_created"),
+                           F.lit(True).alias("_exists"))
     j = attempts.join(acc, "username", "left")
-    known = F.col("_token").isNotNull() & (F.col("_created").isNull() |
+    known = F.col("_exists") & (F.col("_created").isNull() |
                                            (F.col("_created") <= F.to_date("attempted_at")))
     # an account created after the attempt does not exist yet for it
     j = j.withColumn("_known", F.coalesce(known, F.lit(False)))
     is_login = F.col("action") == "login"
     code = (F.when(~is_login, F.lit(None).cast("int"))
             .when(F.col("username").isNull() | ~F.col("_known"), F.lit(CODE_UNKNOWN_USER))
-            .when(F.col("password_token").isNull() | (F.col("password_token") != F.col("_token")),
+            .when(F.col("password_token").isNull() | ~F.col("password_token").eqNullSafe(F.col("_token")),
                   F.lit(CODE_WRONG_PASSWORD))
             .otherwise(F.lit(CODE_OK)))
     j = j.withColumn("result_code", code)
@@ -70,8 +75,38 @@ def audit_log(hire_decisions: DataFrame, removals: DataFrame, shift_decisions: D
     return hires.unionByName(rem).unionByName(sh).unionByName(att)
 
 
-def filter_event(spark, filter_text: str, at) -> DataFrame:
-    """The audit event of one employee search with a non-empty filter."""
-    return spark.createDataFrame([(EVENT_FILTER_QUERY, filter_text, at)],
-                                 "event_type_id int, filter string, at timestamp") \
-        .select("event_type_id", F.to_json(F.struct("filter")).alias("description"), "at")
+
+def audit_trail(logins: DataFrame, searches: DataFrame, operations: DataFrame, event_types: DataFrame) -> DataFrame:
+    """Sign-ins, sign-outs, searches with a filter and admitted operations as rows of one audit log.
+
+    Events of the web front end carry the local time of Central America, which
+    is six hours behind UTC all year.
+    """
+    local = F.expr("INTERVAL 6 HOURS")
+    text, none = F.trim("filter_text"), lambda kind: F.lit(None).cast(kind)
+    no_row = [none("date").alias("op_date"), none("string").alias("source_file"), none("int").alias("seq")]
+    signs = logins.select(
+        F.col("event_type_id").cast("int"), F.col("attempt_id").alias("origin_id"), *no_row, F.col("username").alias("subject"),
+        F.col("client_ip").alias("post_ip"), (F.col("attempted_at") - local).alias("posted_at"), none("string").alias("filter_text"),
+        F.when(F.col("event_type_id") == EVENT_LOGOUT, F.lit('{"signed_out":true}'))
+        .otherwise(F.to_json(F.struct("result_code", "message"))).alias("description"))
+    found = searches.where(F.length(text) > 0).select(
+        F.lit(EVENT_FILTER_QUERY).alias("event_type_id"), F.col("request_id").alias("origin_id"), *no_row,
+        F.col("username").alias("subject"), F.col("client_ip").alias("post_ip"), (F.col("requested_at") - local).alias("posted_at"),
+        text.alias("filter_text"), F.to_json(F.struct(text.alias("filter"))).alias("description"))
+    ops = operations.select(
+        F.col("event_type_id").cast("int"), none("bigint").alias("origin_id"), "op_date", "source_file", "seq",
+        F.col("doc").alias("subject"), F.lit("127.0.0.1").alias("post_ip"), none("timestamp").alias("posted_at"),
+        none("string").alias("filter_text"), "description")
+    names = F.broadcast(event_types.select(F.col("event_type_id").cast("int"), "event_name"))
+    events = signs.unionByName(found).unionByName(ops).join(names, "event_type_id", "left")
+    return events.select(*AUDIT_COLUMNS)
+
+
+def append_events(events: DataFrame, path: str) -> DataFrame:
+    """Add to the log at `path` the events it does not hold yet, and return the log.
+
+    Events that occur more often than in the log are added as often as they are missing.
+    """
+    events.exceptAll(read_stored(events.sparkSession, path, events.schema)).write.mode("append").parquet(path)
+    return events.sparkSession.read.schema(events.schema).parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paytide.operators.quality import TIME_FORMAT
 from paytide.session import ensure_checkpoint_dir
+from paytide.sources.stored import read_stored
 from paytide.sources.tables import CATALOGUES, SCHEMAS, read_table
 
 # unique columns per catalogue (the key is the first column)
@@ -36,7 +37,7 @@ def _domain_errors(name: str, df: DataFrame) -> F.Column | None:
     if name == "app_users":
         return ~F.coalesce(F.col("user_type").isin(1, 2), F.lit(False))
     if name == "deduction_types":
-        return F.coalesce(F.length(F.trim("movement_type")) == 0, F.lit(True))
+        return F.coalesce(F.length("movement_type") == 0, F.lit(True))
     return None
 
 
@@ -74,13 +75,7 @@ def catalog_load_to(spark: SparkSession, inputs: dict[str, DataFrame], store: st
             df = inputs[name]
             key = SCHEMAS[name].fieldNames()[0]
             path = f"{store}/{name}"
-            try:
-                stored = spark.read.schema(SCHEMAS[name]).parquet(path)
-                stored.schema  # the table exists
-                new = df.join(stored.select(key), key, "left_anti")
-            except Exception:
-                new = df
-            new = new.cache()
+            new = df.join(read_stored(spark, path, SCHEMAS[name]).select(key), key, "left_anti").cache()
             n_new = new.count()
             if n_new:
                 new.write.mode("append").parquet(path)

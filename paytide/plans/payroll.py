@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.operators import analytics as an
+from paytide.operators import arrears as arr
 from paytide.operators import attendance as att
 from paytide.operators import audit as au
 from paytide.operators import days as dy
 from paytide.operators import deductions as ded
 from paytide.operators import employees as emp
+from paytide.operators import history as hist
 from paytide.operators import monthly as mon
 from paytide.operators import oplog
 from paytide.operators import quality as qa
@@ -35,6 +37,8 @@ class Payroll:
 
     def __init__(self, spark: SparkSession, tables: Tables):
         use_utc(spark)
+        # split the busiest badge in joins even where the next aggregate then needs a shuffle of its own
+        spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         self.spark = spark
         self.t = tables
         self.materialize = Materializer(spark)
@@ -264,6 +268,26 @@ class Payroll:
     def audit_log(self) -> DataFrame:
         return au.audit_log(self.hire_decisions, self.removal_decisions, self.shift_decisions, self.attendance)
 
+    def audit_trail(self, searches: DataFrame, event_types: DataFrame) -> DataFrame:
+        return au.audit_trail(self.login_audit(), searches, self.audit_log(), event_types)
+
+    # ---- changes and ledger --------------------------------------------------------
+    def deduction_changes_by_close(self) -> DataFrame:
+        return hist.deduction_changes_by_close(self.validity, self.t.deduction_types, self.closes)
+
+    def employee_history(self) -> DataFrame:
+        return hist.employee_history(self.hire_decisions, self.mandatory_deductions(), self.attach_decisions, self.detach_decisions,
+                                     self.removal_decisions, self.shift_decisions, self.validity, self.t.deduction_types)
+
+    def back_pay(self) -> DataFrame:
+        return arr.back_pay(self.weekly_gross(), self.weekly)
+
+    def shift_punctuality(self) -> DataFrame:
+        return arr.shift_punctuality(self.hours_rows, self.t.shift_types)
+
+    def movement_ledger(self, movement_types: DataFrame) -> DataFrame:
+        return hist.movement_ledger(self.weekly_calc, self.lines, self.t.deduction_types, movement_types)
+
     # ---- statements and screens ------------------------------------------------------
     def weekly_report(self) -> DataFrame:
         return rp.weekly_report(self.weekly)

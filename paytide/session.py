@@ -72,6 +72,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path of its own for a job's output under the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/paytide-{name}-{uuid.uuid4().hex}"
+
+
 class Materializer:
     """Writes intermediate DataFrames as Parquet under the checkpoint folder.
 
@@ -88,6 +93,11 @@ class Materializer:
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         return self.counted(df, name)[0]
 
+    def clear(self) -> None:
+        """Delete the folder of this instance, once nothing reads its tables any more."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
         """Materialize and return the row count, observed while writing (no second job)."""
         self._n += 1

@@ -43,6 +43,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "login_attempts": _schema(
         ("attempt_id", L), ("attempted_at", TS), ("received_at", TS), ("action", S),
         ("username", S), ("password_token", S), ("client_ip", S)),
+    "search_requests": _schema(
+        ("request_id", L), ("requested_at", TS), ("username", S), ("filter_text", S), ("client_ip", S)),
+    "event_types": _schema(("event_type_id", L), ("event_name", S)),
+    "movement_types": _schema(("movement_type_id", L), ("movement_name", S), ("action", S)),
+    "received_documents": _schema(("document_id", L), ("received_at", TS), ("kind", S), ("content", S)),
 }
 
 CATALOGUES = ("positions", "shift_types", "holidays", "deduction_types", "error_codes", "app_users")
