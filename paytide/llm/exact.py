@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytide.llm.staging import Stages, map_batches, sliced
+from paytide.llm.staging import Stages, sliced
+from paytide.sources.batches import map_batches
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 PRIME = 2**31 - 1

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytide.llm.letters import SPACE, portions
-from paytide.llm.staging import map_batches, sliced
+from paytide.llm.staging import sliced
+from paytide.sources.batches import map_batches
 
 BUCKETS = 1 << 16
 SMOOTHING = 0.1

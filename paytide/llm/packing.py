@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paytide.llm.staging import Stages, map_batches, sliced
+from paytide.llm.staging import Stages, sliced
+from paytide.sources.batches import map_batches
 
 #: How byte-level vocabularies split a text before they merge.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytide.llm.staging import map_batches, sliced
+from paytide.llm.staging import sliced
+from paytide.sources.batches import map_batches
 
 #: Words and link density (percent) of the block, of the one before and of the one after; whether it stands in a part
 #: named as page furniture; whether it stands in the article; and whether it belongs to the main text.

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from paytide.llm.staging import map_batches, sliced
+from paytide.llm.staging import sliced
+from paytide.sources.batches import map_batches
 
 SPACE = "▁"
 REMEMBERED = 600_000  # segments; a full memory becomes the older one, which is dropped at the next change

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from paytide.llm.components import connected
 from paytide.llm.golay import near_codewords
-from paytide.llm.staging import Stages, map_batches, sliced
+from paytide.llm.staging import Stages, sliced
+from paytide.sources.batches import map_batches
 
 HASH_SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytide.llm.letters import portions, word_prefixes
-from paytide.llm.staging import Stages, map_batches, sliced
+from paytide.llm.staging import Stages, sliced
+from paytide.sources.batches import map_batches
 
 SAMPLE_ROWS = 16_000  # labelled documents to learn from, on average
 FEATURES = 192  # for each category
