@@ -43,6 +43,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "login_attempts": _schema(
         ("attempt_id", L), ("attempted_at", TS), ("received_at", TS), ("action", S),
         ("username", S), ("password_token", S), ("client_ip", S)),
+}
+
+#: Tables beside the payroll's own: web searches, names of events and movements, and documents before any shredding.
+INTAKE_SCHEMAS: dict[str, T.StructType] = {
     "search_requests": _schema(
         ("request_id", L), ("requested_at", TS), ("username", S), ("filter_text", S), ("client_ip", S)),
     "event_types": _schema(("event_type_id", L), ("event_name", S)),
@@ -78,7 +82,7 @@ class Tables:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table `<base>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.schema((SCHEMAS | INTAKE_SCHEMAS)[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, base: str) -> Tables:

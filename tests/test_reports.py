@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paytide import Payroll, jobs
 from paytide.operators.arrears import shift_punctuality
 from paytide.sources.received import document_receipts, type_catalog_load
-from paytide.sources.tables import SCHEMAS, read_table
+from paytide.sources.tables import INTAKE_SCHEMAS, SCHEMAS, read_table
 from tests.conftest import data_dir
 
 WHEN = dt.datetime(2024, 1, 5, 12)
@@ -92,7 +92,7 @@ def test_receipts(spark, tmp_path):
         1: ' \n<?xml version="1.0" encoding="utf-16"?><Operaciones>' + day("2024-01-05", good, late, 'HoraSalida="2024-01-05T06:00:00"', good)
            + day("2024-02-30", 'HoraEntrada="2024-01-05T24:00:00"', good.replace("07:30", "7:30")) + "<!--" + day("2024-01-06") + "--></Operaciones> ",
         2: "<Operaciones/>", 3: "<Otra>" + day("2024-01-05") + "</Otra>", 4: "<Operaciones><a></Operaciones>", 5: "", 6: None}
-    docs = spark.createDataFrame([*[(i, WHEN, "operations", t) for i, t in texts.items()], (7, WHEN, "catalog", "x")], SCHEMAS["received_documents"])
+    docs = spark.createDataFrame([*[(i, WHEN, "operations", t) for i, t in texts.items()], (7, WHEN, "catalog", "x")], INTAKE_SCHEMAS["received_documents"])
     got = sorted((tuple(r) for r in document_receipts(docs, str(tmp_path)).collect()), key=lambda r: r[:2])
     none = (None,) * 5
     assert got == [(1, 0, "read", dt.date(2024, 1, 5), 5, 4, 1, 180), (1, 1, "read", None, 3, 2, 2, 0), (2, None, "empty", *none),
@@ -108,7 +108,7 @@ def test_types_are_loaded_once_and_linked(spark, tmp_path):
              deduction.format(2, "M") + deduction.format(3, "N"), movement.format(9, "N", "D"), event.format(5, "x") + event.format("05", "y"),
              event.format(6, ""), movement.format(8, "Q", "X"), event.format("x1", "z")]
     docs = spark.createDataFrame([(10 - i, WHEN + dt.timedelta(hours=i), "catalog", f"<Datos>{t}</Datos>") for i, t in enumerate(texts)]
-                                 + [(90, WHEN, "catalog", "<Datos>"), (91, WHEN, "catalog", None)], SCHEMAS["received_documents"])
+                                 + [(90, WHEN, "catalog", "<Datos>"), (91, WHEN, "catalog", None)], INTAKE_SCHEMAS["received_documents"])
     want = {("event", 1, "first", None, 10), ("movement", 7, "M", None, 10), ("deduction", 1, "d", 7, 10), ("movement", 3, "M", None, 9),
             ("deduction", 2, "d", 3, 8), ("deduction", 3, "d", None, 8), ("movement", 9, "N", None, 7)}
     for _ in range(2):
