@@ -13,7 +13,9 @@ import re
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import batched, chain, pairwise
+from math import inf
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -24,8 +26,9 @@ from paytide.llm.staging import sliced
 from paytide.sources.batches import map_batches
 
 SPACE = "▁"
-REMEMBERED = 600_000  # segments; a full memory becomes the older one, which is dropped at the next change
+REMEMBERED = 700_000  # segments; a full memory becomes the older one, which is dropped at the next change
 CHECKED_AT_ONCE = 2000
+FEW = 40  # characters
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 
@@ -79,7 +82,28 @@ class PieceModel:
 
     def merge(self, segment: str) -> tuple[int, ...]:
         """Ids of one segment, from an agenda of adjacent pairs ordered by score and place."""
-        symbols, score, end = list(segment.replace(" ", SPACE)), self.score, len(segment)
+        symbols, ids = (self.merge_few if len(segment) <= FEW else self.merge_many)(list(segment.replace(" ", SPACE))), []
+        for s in symbols:
+            ids += [self.score[s][1]] if s in self.score else [self.byte_ids[b] for b in s.encode()]
+        return tuple(ids)
+
+    def merge_few(self, symbols: list[str]) -> list[str]:
+        """With a plain list as the agenda: the score of each pair, in the order of their places."""
+        score, none = self.score.get, (inf, 0)
+        agenda = [score(a + b, none)[0] for a, b in pairwise(symbols)]
+        while agenda and (best := min(agenda)) < inf:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = score(symbols[i] + symbols[i + 1], none)[0]
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + symbols[i], none)[0]
+        return symbols
+
+    def merge_many(self, symbols: list[str]) -> list[str]:
+        """With a heap as the agenda, for segments of any length."""
+        score, end = self.score, len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         pairs = [a + b for a, b in pairwise(symbols)]
         agenda = [(score[p][0], i, i + 1, p) for i, p in enumerate(pairs) if p in score]
@@ -96,10 +120,7 @@ class PieceModel:
                     heappush(agenda, (score[wider][0], i, k, wider))
             if h >= 0 and (wider := symbols[h] + piece) in score:
                 heappush(agenda, (score[wider][0], h, i, wider))
-        ids = []
-        for s in filter(None, symbols):
-            ids += [score[s][1]] if s in score else [self.byte_ids[b] for b in s.encode()]
-        return tuple(ids)
+        return list(filter(None, symbols))
 
     def check(self, made: dict[str, tuple[int, ...]]) -> None:
         """Compare new segments with the library's ids.
@@ -145,8 +166,12 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
             _models[key] = PieceModel(proto.value)
         model = _models[key]
         for b in sliced(batches, "text"):
-            ids = [x + [model.end_id] for x in model.encode([t or "" for t in b.column("text").to_pylist()])]
-            yield pa.record_batch({"id": b.column("id"), "ids": pa.array(ids, pa.list_(pa.int32())),
+            ids = model.encode([t or "" for t in b.column("text").to_pylist()])
+            for x in ids:
+                x.append(model.end_id)
+            ends = np.cumsum([0, *map(len, ids)])
+            joined = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+            yield pa.record_batch({"id": b.column("id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), joined),
                                    "decoded": pa.array(map(model.decode, ids), pa.string())})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

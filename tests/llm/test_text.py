@@ -115,7 +115,7 @@ def test_pieces_equal_the_library(docs, rows, no_docs, tokenizers):
     assert pieces.encode_pieces(no_docs, path).count() == 0
 
 
-@pytest.mark.parametrize("text", ["  a  b ", "a▁▁b", "m². x²y", "\n\n \t", "�́", "__init__(self):"])
+@pytest.mark.parametrize("text", ["  a  b ", "a▁▁b", "m². x²y", "\n\n \t", "�́", "__init__(self):", "-" * 99 + "  a", "kortukzag" * 30])
 def test_odd_pieces(text, tokenizers):
     with open(f"{tokenizers}/piece_bpe_32k.model", "rb") as f:
         model = pieces.PieceModel(f.read())
