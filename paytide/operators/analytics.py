@@ -21,9 +21,9 @@ def payroll_cost_by_position(weekly: DataFrame, employees: DataFrame) -> DataFra
                  _money_sum("total_deductions"), _money_sum("net")))
 
 
-def hours_by_shift(hours_rows: DataFrame) -> DataFrame:
-    g = (hours_rows.groupBy("shift_name", F.trunc("week_start", "MM").alias("month_start"))
-         .agg(F.count("*").alias("marks"), F.countDistinct("doc").alias("employees"),
+def hours_by_shift(week_sums: DataFrame) -> DataFrame:
+    g = (week_sums.groupBy("shift_name", F.trunc("week_start", "MM").alias("month_start"))
+         .agg(F.sum("marks").alias("marks"), F.countDistinct("doc").alias("employees"),
               F.sum("ordinary_uh").alias("o"), F.sum("overtime_uh").alias("x"), F.sum("holiday_uh").alias("h")))
     total = F.col("o") + F.col("x") + F.col("h")
     return g.select(
@@ -35,13 +35,15 @@ def hours_by_shift(hours_rows: DataFrame) -> DataFrame:
         .otherwise(F.col("x").cast("double") / total.cast("double")).alias("overtime_share"))
 
 
-def holiday_premium(hours_rows: DataFrame, employees: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per holiday: employees, holiday hours and the double-pay amount.
+def holiday_premium(marks: DataFrame, shifts: DataFrame, employees: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per holiday: employees, holiday hours and the double-pay amount, from marks with their micro-hours.
 
-    The amount is summed per (holiday, employee) in exact decimals first, so
-    the join to the wage happens on one row per employee and holiday.
+    Hours are summed per (holiday, employee) first, so the joins to the shift
+    and to the wage happen on one row per employee and holiday.
     """
-    per_emp = (hours_rows.where("is_holiday").groupBy("entry_date", "doc").agg(F.sum("holiday_uh").alias("uh"))
+    per_emp = (marks.where("is_holiday").groupBy("entry_date", "week_start", "doc")
+               .agg(F.coalesce(F.sum("uh"), F.lit(0)).alias("uh"))
+               .join(shifts.select("doc", "week_start"), ["doc", "week_start"], "left_semi")
                .join(employees.select("doc", "hourly_wage"), "doc")
                .withColumn("amt", hours_from_micro(F.col("uh")) * F.col("hourly_wage") * dec("2")))
     g = per_emp.groupBy(F.col("entry_date").alias("holiday_date")).agg(
@@ -90,9 +92,9 @@ def deduction_totals_by_type(lines: DataFrame) -> DataFrame:
             .agg(_money_sum("amount"), F.countDistinct("doc").alias("employees"), F.count("*").alias("lines")))
 
 
-def top_overtime_employees(hours_rows: DataFrame, k: int = 10) -> DataFrame:
+def top_overtime_employees(week_sums: DataFrame, k: int = 10) -> DataFrame:
     """Top-k employees by exact overtime per month (ranks 1..k, ties by doc)."""
-    s = (hours_rows.groupBy(F.trunc("week_start", "MM").alias("month_start"), "doc")
+    s = (week_sums.groupBy(F.trunc("week_start", "MM").alias("month_start"), "doc")
          .agg(F.sum("overtime_uh").alias("x")).where(F.col("x") > 0))
     w = Window.partitionBy("month_start").orderBy(F.col("x").desc(), F.col("doc"))
     return (s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -169,13 +171,11 @@ def attendance_anomalies(admitted: DataFrame) -> DataFrame:
 
 
 def repeated_marks(admitted: DataFrame, shifts: DataFrame) -> DataFrame:
-    s = shifts.select("doc", "week_start", F.lit(True).alias("_shift"))
-    r = admitted.join(s, ["doc", "week_start"], "left").withColumn(
-        "uh", micro_hours(minute_diff(F.col("entry_time"), F.col("exit_time"))))
-    g = (r.groupBy("doc", "entry_time", "exit_time")
-         .agg(F.count("*").alias("copies"), F.countDistinct(*ADDRESS).alias("addresses"),
-              F.max(F.when(F.col("_shift").isNotNull(), F.col("uh"))).alias("uh"))
-         .where(F.col("copies") > 1))
+    g = (admitted.groupBy("doc", "entry_time", "exit_time", "week_start")  # the entry decides the week
+         .agg(F.count("*").alias("copies"), F.countDistinct(*ADDRESS).alias("addresses"))
+         .where(F.col("copies") > 1)
+         .join(shifts.select("doc", "week_start", F.lit(True).alias("_shift")), ["doc", "week_start"], "left")
+         .withColumn("uh", F.when(F.col("_shift"), micro_hours(minute_diff(F.col("entry_time"), F.col("exit_time"))))))
     extra = hours_from_micro(F.coalesce("uh", F.lit(0).cast("bigint"))) * (F.col("copies") - 1)
     return g.select("doc", "entry_time", "exit_time", "copies", "addresses",
                     round_money(extra, "decimal(12,2)").alias("extra_hours"))

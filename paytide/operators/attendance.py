@@ -5,29 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytide.constants import DEFAULT_HOUR_LIMIT, SHIFT_HOUR_LIMITS
 from paytide.functions.timecalc import (hours_from_micro, micro_hours, minute_diff, round_money,
                                         split_micro_hours)
 from paytide.sources.tables import Tables
 
 
-def with_hours(rows: DataFrame, t: Tables, limit_col: str = "hour_limit") -> DataFrame:
-    """Add minutes, micro-hours, holiday flag and the ordinary/overtime/holiday split."""
+#: Every ordinary-hour limit a shift can have.
+HOUR_LIMITS = sorted({*SHIFT_HOUR_LIMITS.values(), DEFAULT_HOUR_LIMIT})
+
+
+def with_minutes(rows: DataFrame, t: Tables) -> DataFrame:
+    """Add the holiday flag, minutes and micro-hours of each mark."""
     hol = F.broadcast(t.holidays.select(F.col("holiday_date").alias("entry_date"),
                                         F.lit(True).alias("is_holiday")).distinct())
-    r = (rows.join(hol, "entry_date", "left")
-         .withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False)))
-         .withColumn("minutes", minute_diff(F.col("entry_time"), F.col("exit_time")))
-         .withColumn("uh", micro_hours(F.col("minutes"))))
-    parts = split_micro_hours(F.col("uh"), F.col(limit_col), F.col("is_holiday"))
-    for name, expr in parts.items():
-        r = r.withColumn(name, expr)
-    return r
+    return (rows.join(hol, "entry_date", "left")
+            .withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False)))
+            .withColumn("minutes", minute_diff(F.col("entry_time"), F.col("exit_time")))
+            .withColumn("uh", micro_hours(F.col("minutes"))))
+
+
+def with_hours(rows: DataFrame, t: Tables) -> DataFrame:
+    """Add minutes, micro-hours, holiday flag and the ordinary/overtime/holiday split at `hour_limit`."""
+    return with_minutes(rows, t).withColumns(split_micro_hours(F.col("uh"), F.col("hour_limit"), F.col("is_holiday")))
 
 
-def attendance_hours_rows(admitted: DataFrame, calendar_shifts: DataFrame, t: Tables) -> DataFrame:
-    """Admitted clock rows having a shift for their week, with the split hours (final shift)."""
-    sc = calendar_shifts.select("doc", "week_start", "shift_name", "hour_limit")
-    return with_hours(admitted.join(sc, ["doc", "week_start"]), t)
+def attendance_hours_rows(admitted: DataFrame, shifts: DataFrame, t: Tables) -> DataFrame:
+    """Admitted clock rows having a shift for their week in `shifts`, with its columns and the split hours."""
+    return with_hours(admitted.join(shifts, ["doc", "week_start"]), t)
 
 
 def attendance_hours(rows: DataFrame) -> DataFrame:
@@ -39,12 +44,25 @@ def attendance_hours(rows: DataFrame) -> DataFrame:
         hours_from_micro(F.col("holiday_uh"), "decimal(12,6)").alias("holiday_hours"))
 
 
-def hours_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact micro-hour sums per key (partial aggregation handles hot keys)."""
-    return rows.groupBy(*keys).agg(
-        F.sum("ordinary_uh").alias("ordinary_uh"), F.sum("overtime_uh").alias("overtime_uh"),
-        F.sum("holiday_uh").alias("holiday_uh"), F.count("*").alias("marks"),
-        F.count(F.when(F.col("exit_time").isNull(), 1)).alias("open_marks"))
+def week_hours(admitted: DataFrame, shifts: DataFrame, t: Tables) -> DataFrame:
+    """Exact micro-hours, marks and open marks per (doc, week) having a shift in `shifts`.
+
+    The marks are summed under every hour limit before the shift picks one. So
+    they are combined before the only shuffle, and the join meets one row per
+    employee and week, however many marks one badge has.
+    """
+    split = {n: split_micro_hours(F.col("uh"), F.lit(n), F.col("is_holiday")) for n in HOUR_LIMITS}
+    sums = (with_minutes(admitted, t).groupBy("doc", "week_start")
+            .agg(*[F.sum(split[n][c]).alias(f"{c}_{n}") for n in HOUR_LIMITS for c in ("ordinary_uh", "overtime_uh")],
+                 F.sum(split[DEFAULT_HOUR_LIMIT]["holiday_uh"]).alias("holiday_uh"), F.count("*").alias("marks"),
+                 F.count(F.when(F.col("exit_time").isNull(), 1)).alias("open_marks")))
+
+    def under_limit(name: str) -> F.Column:
+        return F.coalesce(*[F.when(F.col("hour_limit") == n, F.col(f"{name}_{n}")) for n in HOUR_LIMITS]).alias(name)
+
+    return (sums.join(shifts.select("doc", "week_start", "shift_name", "hour_limit"), ["doc", "week_start"])
+            .select("doc", "week_start", "shift_name", under_limit("ordinary_uh"), under_limit("overtime_uh"), "holiday_uh",
+                    "marks", "open_marks"))
 
 
 def rounded_hours(uh_col: str, type_: str = "decimal(12,2)") -> F.Column:

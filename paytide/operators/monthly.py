@@ -21,32 +21,30 @@ def month_close_index(closes: DataFrame) -> DataFrame:
         F.min(F.when(F.col("is_month_close"), F.col("close_date"))).over(w).alias("next_month_close"))
 
 
-def _roll(lines: DataFrame, keys: list[str], closes: DataFrame, sums: dict[str, str]) -> DataFrame:
+def _roll(lines: DataFrame, keys: list[str], closes: DataFrame, sums: list[str]) -> DataFrame:
     """Roll up `lines` (with close_date) per key at the first month close reaching the key.
 
     A key is rolled up at the first month close on or after its earliest
-    weekly close; only its rows closed on or before that date are summed.
+    weekly close; its rows closed later are left out. So each row counts for
+    its next month close, and of a key's sums the earliest stays.
     """
-    idx = F.broadcast(month_close_index(closes))
-    first = (lines.groupBy(*keys).agg(F.min("close_date").alias("close_date"))
-             .join(idx, "close_date").where(F.col("next_month_close").isNotNull())
-             .select(*keys, F.col("next_month_close").alias("rolled_on")))
-    agg = [F.sum(c).cast(MONEY_T).alias(c) for c in sums] + [F.count("*").alias("_rows")]
-    return (lines.join(first, keys).where(F.col("close_date") <= F.col("rolled_on"))
-            .groupBy(*keys, "rolled_on").agg(*agg))
+    idx = F.broadcast(month_close_index(closes).where("next_month_close is not null"))
+    per_close = (lines.join(idx, "close_date").groupBy(*keys, F.col("next_month_close").alias("rolled_on"))
+                 .agg(*[F.sum(c).cast(MONEY_T).alias(c) for c in sums], F.count("*").alias("_rows")))
+    kept = F.struct("rolled_on", *sums, "_rows")
+    return per_close.groupBy(*keys).agg(F.min_by(kept, "rolled_on").alias("_kept")).select(*keys, "_kept.*")
 
 
 def monthly_payroll(weekly: DataFrame, closes: DataFrame) -> DataFrame:
     w = weekly.withColumn("month_start", F.trunc("week_start", "MM"))
-    out = _roll(w, ["doc", "month_start"], closes, {"gross": "", "total_deductions": "", "net": ""})
+    out = _roll(w, ["doc", "month_start"], closes, ["gross", "total_deductions", "net"])
     return out.select("doc", "month_start", "rolled_on", "gross", "total_deductions", "net",
                       F.col("_rows").alias("weeks"))
 
 
-def monthly_deductions(lines: DataFrame, weekly: DataFrame, closes: DataFrame) -> DataFrame:
-    l = (lines.join(weekly.select("doc", "week_start", "close_date"), ["doc", "week_start"])
-         .withColumn("month_start", F.trunc("week_start", "MM")))
-    out = _roll(l, ["doc", "month_start", "deduction_type_id"], closes, {"amount": ""})
+def monthly_deductions(lines: DataFrame, closes: DataFrame) -> DataFrame:
+    l = lines.withColumn("month_start", F.trunc("week_start", "MM"))
+    out = _roll(l, ["doc", "month_start", "deduction_type_id"], closes, ["amount"])
     return out.select("doc", "month_start", "deduction_type_id", "rolled_on", "amount")
 
 

@@ -9,6 +9,8 @@ from paytide.constants import KIND_RANK
 from paytide.sources.tables import Tables
 
 LOG_COLUMNS = ["op_date", "op_kind", "kind_rank", "source_file", "seq", "doc", "payload"]
+SEGMENT = ["op_date", "kind_rank", "source_file", "part"]
+SEGMENT_ROWS = 100_000
 
 
 def deduction_kind(action):
@@ -55,13 +57,13 @@ def operation_log(t: Tables) -> DataFrame:
 
     Order: op_date, kind rank, source_file, seq (identical copies in either
     order). Numbers are assigned from segment sizes: per-date totals (a table
-    bounded by the calendar) give each date's offset, per-(kind, file) totals
-    within a date give each segment's offset, and a row_number inside the
-    segment completes the number. Every window is partitioned, so no single
-    task ever sees all rows.
+    bounded by the calendar) give each date's offset, totals per kind, file and
+    range of `seq` within a date give each segment's offset, and a row_number
+    inside the segment completes the number. A segment stays at about
+    SEGMENT_ROWS rows however large its file is.
     """
-    rows = union_operations(t)
-    seg = (rows.groupBy("op_date", "kind_rank", "source_file").agg(F.count("*").alias("n")))
+    rows = union_operations(t).withColumn("part", F.coalesce(F.floor(F.col("seq") / SEGMENT_ROWS), F.lit(-1)))
+    seg = rows.groupBy(*SEGMENT).agg(F.count("*").alias("n"))
     day = seg.groupBy("op_date").agg(F.sum("n").alias("day_n"))
     day = day.withColumn(
         "day_offset",
@@ -69,12 +71,12 @@ def operation_log(t: Tables) -> DataFrame:
                    F.lit(0)))
     seg = seg.withColumn(
         "seg_offset",
-        F.coalesce(F.sum("n").over(Window.partitionBy("op_date").orderBy("kind_rank", "source_file")
+        F.coalesce(F.sum("n").over(Window.partitionBy("op_date").orderBy("kind_rank", "source_file", "part")
                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     offsets = seg.join(F.broadcast(day.select("op_date", "day_offset")), "op_date") \
-        .select("op_date", "kind_rank", "source_file", (F.col("day_offset") + F.col("seg_offset")).alias("base"))
-    in_seg = Window.partitionBy("op_date", "kind_rank", "source_file").orderBy("seq", "payload")
-    return (rows.join(offsets, ["op_date", "kind_rank", "source_file"])
+        .select(*SEGMENT, (F.col("day_offset") + F.col("seg_offset")).alias("base"))
+    in_seg = Window.partitionBy(*SEGMENT).orderBy("seq", "payload")
+    return (rows.join(offsets, SEGMENT)
             .withColumn("order_no", (F.col("base") + F.row_number().over(in_seg)).cast("bigint"))
             .select("order_no", "op_date", "op_kind", "source_file", "seq", "doc", "payload"))
 

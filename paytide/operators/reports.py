@@ -37,8 +37,8 @@ def weekly_deduction_report(lines: DataFrame, validity: DataFrame, types: DataFr
                     pct.cast("decimal(10,2)").alias("percentage"), (F.col("amount") == 0).alias("hidden"))
 
 
-def attendance_detail(hours_rows: DataFrame, employees: DataFrame) -> DataFrame:
-    r = hours_rows.join(employees.select("doc", "hourly_wage"), "doc")
+def attendance_detail(r: DataFrame) -> DataFrame:
+    """Every mark with a shift, its split hours and their amounts at the employee's `hourly_wage`."""
     amt = pay_amounts(F.col("ordinary_uh"), F.col("overtime_uh"), F.col("holiday_uh"), F.col("hourly_wage"))
 
     def hrs(c):

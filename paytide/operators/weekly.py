@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paytide.constants import CCSS_TYPE_ID, THURSDAY
 from paytide.functions.timecalc import (MONEY_T, deduction_amount, hours_from_micro, pay_amounts,
                                         round_money)
-from paytide.operators.attendance import hours_sums, with_hours
+from paytide.operators.attendance import week_hours
 from paytide.operators.days import NODE, Calendar, committed_dates
 from paytide.operators.deductions import active_at
 
@@ -40,10 +40,8 @@ def weekly_calc(admitted: DataFrame, closes: DataFrame, shifts_at_close: DataFra
     the join to the employee dimension happens on one row per employee-week.
     """
     c = F.broadcast(closes.select("week_start", "close_date"))
-    rows = (admitted.join(c, "week_start").where(F.col("op_date") <= F.col("close_date"))
-            .join(shifts_at_close.select("doc", "week_start", "shift_name", "hour_limit"), ["doc", "week_start"]))
-    rows = with_hours(rows, t)
-    sums = hours_sums(rows, ["doc", "week_start", "close_date", "shift_name"])
+    in_time = admitted.join(c, "week_start").where(F.col("op_date") <= F.col("close_date")).drop("close_date")
+    sums = week_hours(in_time, shifts_at_close, t).join(c, "week_start")
     sums = sums.join(employees.select("doc", "hourly_wage"), "doc")
     amt = pay_amounts(F.col("ordinary_uh"), F.col("overtime_uh"), F.col("holiday_uh"), F.col("hourly_wage"))
     return sums.select(
@@ -83,9 +81,9 @@ def weekly_payroll(calc: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def weekly_deduction_lines(calc: DataFrame, items: DataFrame) -> DataFrame:
-    ccss = calc.select("doc", "week_start", F.lit("ccss").alias("line_kind"),
+    ccss = calc.select("doc", "week_start", "close_date", F.lit("ccss").alias("line_kind"),
                        F.lit(CCSS_TYPE_ID).alias("deduction_type_id"), F.col("ccss").cast(MONEY_T).alias("amount"))
-    vol = items.select("doc", "week_start", F.lit("voluntary").alias("line_kind"), "deduction_type_id",
+    vol = items.select("doc", "week_start", "close_date", F.lit("voluntary").alias("line_kind"), "deduction_type_id",
                        round_money(F.col("amount_exact")).alias("amount"))
     return ccss.unionByName(vol)
 

@@ -141,14 +141,17 @@ class Payroll:
     # ---- hours ---------------------------------------------------------------
     @cached_property
     def hours_rows(self) -> DataFrame:
-        return att.attendance_hours_rows(self.admitted, self.shifts, self.t)
+        """Every admitted mark with a shift; the shift's row brings the wage along, so marks are joined once."""
+        wages = self.employees_full.select("doc", "hourly_wage")
+        shifts = self.shifts.select("doc", "week_start", "shift_name", "hour_limit").join(wages, "doc")
+        return att.attendance_hours_rows(self.admitted, shifts, self.t)
 
     def attendance_hours(self) -> DataFrame:
         return att.attendance_hours(self.hours_rows)
 
     @cached_property
     def week_sums(self) -> DataFrame:
-        return att.hours_sums(self.hours_rows, ["doc", "week_start", "shift_name"])
+        return att.week_hours(self.admitted, self.shifts, self.t)
 
     def hours_split(self) -> DataFrame:
         s = self.week_sums
@@ -194,7 +197,7 @@ class Payroll:
         return wk.weekly_deduction_lines(self.weekly_calc, self.voluntary_items)
 
     def weekly_deduction_lines(self) -> DataFrame:
-        return self.lines
+        return self.lines.drop("close_date")
 
     # ---- monthly closes ----------------------------------------------------------
     @cached_property
@@ -205,7 +208,7 @@ class Payroll:
         return self.monthly
 
     def monthly_deductions(self) -> DataFrame:
-        return mon.monthly_deductions(self.lines, self.weekly, self.closes)
+        return mon.monthly_deductions(self.lines, self.closes)
 
     def monthly_payroll_complete(self) -> DataFrame:
         return mon.monthly_payroll_complete(self.weekly)
@@ -296,7 +299,7 @@ class Payroll:
         return rp.weekly_deduction_report(self.lines, self.validity, self.t.deduction_types)
 
     def attendance_detail(self) -> DataFrame:
-        return rp.attendance_detail(self.hours_rows, self.employees_full)
+        return rp.attendance_detail(self.hours_rows)
 
     def monthly_report(self) -> DataFrame:
         return rp.monthly_report(self.monthly)
@@ -315,10 +318,10 @@ class Payroll:
         return an.payroll_cost_by_position(self.weekly, self.employees_full)
 
     def hours_by_shift(self) -> DataFrame:
-        return an.hours_by_shift(self.hours_rows)
+        return an.hours_by_shift(self.week_sums)
 
     def holiday_premium(self) -> DataFrame:
-        return an.holiday_premium(self.hours_rows, self.employees_full, self.t.holidays)
+        return an.holiday_premium(att.with_minutes(self.admitted, self.t), self.shifts, self.employees_full, self.t.holidays)
 
     def headcount_by_month(self) -> DataFrame:
         return an.headcount_by_month(self.payroll_months(), self.employees_full, self.admitted)
@@ -327,7 +330,7 @@ class Payroll:
         return an.deduction_totals_by_type(self.lines)
 
     def top_overtime_employees(self) -> DataFrame:
-        return an.top_overtime_employees(self.hours_rows)
+        return an.top_overtime_employees(self.week_sums)
 
     def year_to_date_pay(self) -> DataFrame:
         return an.year_to_date_pay(self.weekly)
