@@ -113,61 +113,32 @@ def year_to_date_pay(weekly: DataFrame) -> DataFrame:
 def attendance_anomalies(admitted: DataFrame) -> DataFrame:
     """Flag admitted marks with a negative span, a span over 24 h, or an overlap.
 
-    Two marks of one doc overlap when entry_j < exit_i and exit_j > entry_i.
-    Overlaps are found by sweeps, never by pairing rows: each mark is placed
-    in every day bucket its time range touches (any overlapping pair shares a
-    bucket), and within (doc, day) ordered windows answer
-      - positive spans: does an earlier-starting mark end after my entry, or
-        does the next-starting positive mark start before my exit;
-      - non-positive spans (exit <= entry): they overlap only a positive mark
-        that starts before their exit and ends after their entry (running max
-        of exits over starts), and mark that positive mark too (running min of
-        their entries over later exits).
+    Two marks of one doc overlap when each starts before the other ends. Equal
+    spans share their answer, so the marks are first reduced to the distinct
+    spans of each doc; these are bounded by the clock, not by how many people
+    use one badge. Each span is placed in every day it touches, and sorted
+    there by its earlier end. A span then overlaps an earlier one that ends
+    after its entry, or a later one that starts before its exit. Spans of no or
+    negative length only overlap spans of positive length around them.
     """
     rows = admitted.dropDuplicates(ADDRESS).select(*ADDRESS, "doc", "entry_time", "exit_time")
-    a, b = F.col("entry_time"), F.col("exit_time")
-    flags = rows.select(*ADDRESS, "doc", (b < a).alias("negative_span"),
-                        ((F.unix_micros("exit_time") - F.unix_micros("entry_time")) > 86_400_000_000)
-                        .alias("over_24h"))
-    iv = (rows.where(b.isNotNull())
-          .withColumn("a", F.unix_micros("entry_time")).withColumn("b", F.unix_micros("exit_time"))
-          .withColumn("pos", F.col("a") < F.col("b"))
-          .withColumn("lo", F.least("a", "b")).withColumn("hi", F.greatest("a", "b"))
-          .withColumn("bucket", F.explode(F.sequence(F.to_date(F.timestamp_micros("lo")),
-                                                     F.to_date(F.timestamp_micros("hi"))))))
-    part = ["doc", "bucket"]
-    # positive-positive: sweep in start order
-    p = iv.where("pos")
-    w = Window.partitionBy(*part).orderBy("a", *ADDRESS)
-    p = p.select(*ADDRESS, "doc",
-                 ((F.max("b").over(w.rowsBetween(Window.unboundedPreceding, -1)) > F.col("a")) |
-                  (F.lead("a").over(w) < F.col("b"))).alias("ov"))
-    # events: positive intervals (start a, end b) and non-positive queries (lo=b, hi=a)
-    pos_ev = iv.where("pos").select(*part, *ADDRESS, F.col("a").alias("k"), F.lit(1).alias("t"),
-                                    F.col("b").alias("v"), F.lit(None).cast("bigint").alias("q"))
-    neg_q = iv.where(~F.col("pos")).select(*part, *ADDRESS, F.col("lo").alias("k"), F.lit(0).alias("t"),
-                                           F.lit(None).cast("bigint").alias("v"), F.col("hi").alias("q"))
-    ev = pos_ev.unionByName(neg_q)
-    w1 = Window.partitionBy(*part).orderBy("k", "t").rowsBetween(Window.unboundedPreceding, -1)
-    neg = (ev.withColumn("m", F.max("v").over(w1)).where(F.col("t") == 0)
-           .select(*ADDRESS, "doc", (F.col("m") > F.col("q")).alias("ov")))
-    # positive rows containing a non-positive one: min(hi) over non-positive lo > a
-    pos_q = iv.where("pos").select(*part, *ADDRESS, F.col("a").alias("k"), F.lit(1).alias("t"),
-                                   F.lit(None).cast("bigint").alias("v"), F.col("b").alias("q"))
-    neg_ev = iv.where(~F.col("pos")).select(*part, *ADDRESS, F.col("lo").alias("k"), F.lit(0).alias("t"),
-                                            F.col("hi").alias("v"), F.lit(None).cast("bigint").alias("q"))
-    w2 = Window.partitionBy(*part).orderBy(F.col("k").desc(), F.col("t").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    cont = (pos_q.unionByName(neg_ev).withColumn("m", F.min("v").over(w2)).where(F.col("t") == 1)
-            .select(*ADDRESS, "doc", (F.col("m") < F.col("q")).alias("ov")))
-    ov = (p.unionByName(neg).unionByName(cont).groupBy(*ADDRESS, "doc")
-          .agg(F.max(F.coalesce("ov", F.lit(False))).alias("overlapping")))
-    out = flags.join(ov, ADDRESS + ["doc"], "left").withColumn(
-        "overlapping", F.coalesce("overlapping", F.lit(False)))
-    return (out.where(F.coalesce("negative_span", F.lit(False)) | F.coalesce("over_24h", F.lit(False)) |
-                      F.col("overlapping"))
-            .select(*ADDRESS, "doc", F.coalesce("negative_span", F.lit(False)).alias("negative_span"),
-                    F.coalesce("over_24h", F.lit(False)).alias("over_24h"), "overlapping"))
+    span = ["doc", "entry_time", "exit_time"]
+    a, b, forward = F.col("entry_time"), F.col("exit_time"), F.col("forward")
+    days = F.sequence(F.to_date(F.least(a, b)), F.to_date(F.greatest(a, b)))
+    spans = (rows.where(b.isNotNull()).groupBy(*span).agg(F.count("*").alias("n"))
+             .withColumn("forward", a < b).withColumn("day", F.explode(days)))
+    order = [F.least(a, b), forward, F.greatest(a, b)]
+    up, down = (Window.partitionBy("doc", "day").orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
+                for o in (order, [c.desc() for c in order]))
+    overlapping = (F.coalesce(F.max(F.when(forward, b)).over(up) > a, F.lit(False))
+                   | forward & (F.coalesce(F.min(a).over(down) < b, F.lit(False)) | (F.col("n") > 1)))
+    found = spans.withColumn("overlapping", overlapping).where("overlapping").select(*span, "overlapping").distinct()
+    no = F.lit(False)
+    return (rows.join(found, span, "left")
+            .select(*ADDRESS, "doc", F.coalesce(b < a, no).alias("negative_span"),
+                    F.coalesce(F.unix_micros(b) - F.unix_micros(a) > 86_400_000_000, no).alias("over_24h"),
+                    F.coalesce("overlapping", no).alias("overlapping"))
+            .where("negative_span or over_24h or overlapping"))
 
 
 def repeated_marks(admitted: DataFrame, shifts: DataFrame) -> DataFrame:
