@@ -1,6 +1,6 @@
 """Business constants of the payroll rules.
 
-Values that must match the original application's results are stated here
+Values on which every payroll result depends are stated here
 together, in natural order, so that a reader can audit them in one place.
 """
 

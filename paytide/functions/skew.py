@@ -12,17 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 16
+LEAST_SALTS = 16
 
 
 def salted_join(big: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                salts: int = DEFAULT_SALTS, spread: Column | None = None) -> DataFrame:
+                salts: int | None = None, spread: Column | None = None) -> DataFrame:
     """Join `big` to `dim` on `key`, splitting every key over `salts` partitions.
 
     `spread` is any column expression that varies between rows of one key
     (by default a hash of all columns of `big`); `dim` should hold few rows per
-    key, since it is copied `salts` times.
+    key, since it is copied `salts` times: by default an eighth of the shuffle
+    partitions, so that a key with an eighth of all rows fills each as others do.
     """
+    salts = salts or max(LEAST_SALTS, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
     spread = spread if spread is not None else F.hash(*[F.col(c) for c in big.columns])
     b = big.withColumn("_salt", F.pmod(spread, F.lit(salts)))
     d = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

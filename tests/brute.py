@@ -1,7 +1,7 @@
 """A sequential, pure-Python replay of the payroll rules, used only as a test oracle.
 
 It processes operation rows one at a time in processing order, as the
-original application did, on inputs small enough for a test.
+rules describe it, on inputs small enough for a test.
 """
 
 from __future__ import annotations
