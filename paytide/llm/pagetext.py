@@ -2,7 +2,8 @@
 
 A page becomes a sequence of text blocks. The tree sees how many words a block
 and its two neighbours have, which share of them are links, and where the
-block stands. It is grown from the labelled blocks in EXAMPLES.
+block stands. Links beside a block tell against it only if it is short and
+outside the article. The tree is grown from the labelled blocks in EXAMPLES.
 """
 
 from __future__ import annotations
@@ -72,6 +73,39 @@ EXAMPLES = """
   3   0   3 100    0   0  0 0  0
   6  50   2 100    3 100  0 0  0
   2   0   4   0    3 100  0 0  0
+ 90   0  60   0    3 100  0 1  1
+  2   0  60   0    3 100  0 1  1
+ 90   0   3 100   60   0  0 1  1
+  2   0   3 100   60   0  0 1  1
+ 90   0   3 100    2 100  0 1  1
+  2   0   3 100    2 100  0 1  1
+  4   0   1 100    2 100  0 1  1
+  3   0   3 100    0   0  0 1  1
+  2   0   4   0    3 100  0 1  1
+ 90   0  60   0    3 100  0 0  1
+ 12   0  60   0    3 100  0 0  1
+ 90   0   3 100    2 100  0 0  1
+ 12   0   3 100    2 100  0 0  1
+ 12   0   3 100    0   0  0 0  1
+  2   0   3 100   60   0  0 0  1
+  2   0  60   0    3 100  0 0  1
+  2   0   4   0    5   0  0 0  1
+  3   0   4   0    0   0  0 0  1
+  3   0   0   0    4   0  0 0  1
+  1   0   0   0    0   0  0 0  1
+  4   0   3 100    5   0  0 0  1
+  2   0   1 100    1   0  0 0  1
+  2   0   0   0    3 100  0 0  1
+  4  50   0   0    3 100  0 0  1
+  4  50  60   0   70   0  0 1  1
+  6  50   3 100    2 100  0 1  1
+  2  50   3 100    0   0  0 1  1
+  6  50   4   0    5   0  0 0  1
+  2  50  40   0    0   0  0 0  1
+  4  50   3 100   12   0  0 0  1
+  6   0   3 100    1   0  0 0  1
+  3   0   9 100    2   0  0 0  1
+  4   0   1 100    3  30  0 0  1
 """
 MARKED, INSIDE = 6, 7
 
@@ -169,10 +203,13 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
 
 
 def with_neighbours(facts: np.ndarray) -> np.ndarray:
-    """A row of features for each block, in the order of EXAMPLES."""
-    own = np.column_stack([facts[:, 0], 100 * facts[:, 1] / np.maximum(1, facts[:, 0])])
-    none = np.zeros((1, 2))
-    return np.hstack([own, np.vstack([none, own])[:-1], np.vstack([own, none])[1:], facts[:, 2:]])
+    """A row of features for each block, in the order of EXAMPLES; a text that ends at page furniture has no neighbour there."""
+    own = np.column_stack([facts[:, 0], 100 * facts[:, 1] / np.maximum(1, facts[:, 0]), facts[:, 2]])
+    none = np.zeros((1, 3))
+    before, after = np.vstack([none, own])[:-1], np.vstack([own, none])[1:]
+    for beside in (before, after):
+        beside[beside[:, 2] > facts[:, 2]] = 0
+    return np.hstack([own[:, :2], before[:, :2], after[:, :2], facts[:, 2:]])
 
 
 def grow(x: np.ndarray, y: np.ndarray) -> tuple | bool:

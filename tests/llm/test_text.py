@@ -65,6 +65,20 @@ def test_main_text():
         assert isinstance(pagetext.main_text(odd, tree), str)
 
 
+def test_links_beside_a_text_do_not_reject_it():
+    tree = pagetext.trained()
+    for inside, words in ((1, (1, 2, 5, 20, 400)), (0, (12, 20, 400))):
+        for own, before, after in itertools.product(words, (0, 1, 5, 80), (0, 1, 5, 80)):
+            for links in itertools.product((0, 50, 100), repeat=2):
+                assert pagetext.is_content(tree, [own, 0, before, links[0] * (before > 0), after, links[1] * (after > 0), 0, inside])
+    long, links = "A long paragraph of the text " * 9, "<ul><li><a href=/a>More</a><li><a href=/b>Even more</a></ul>"
+    for footer in ("<footer>", "<div class=sidebar>", "<div>"):
+        page = f"<nav>{links}</nav><article><p>{long}<p>Short one.{links}<p>{long}<p>The end.</article>{footer}{links}"
+        assert pagetext.main_text(page, tree).split("\n") == [long.strip(), "Short one.", long.strip(), "The end."]
+    page = f"<nav>{links}</nav><h1>Title</h1><p>{long}<p>Last words.<p>The end.<footer>{links}</footer>"
+    assert pagetext.main_text(page, tree).split("\n") == ["Title", long.strip(), "Last words.", "The end."]
+
+
 def test_every_example_is_learnt():
     table = np.array([x.split() for x in pagetext.EXAMPLES.strip().splitlines()], float)
     tree = pagetext.trained()
