@@ -16,7 +16,6 @@ from paytide.sources.batches import map_batches
 BUCKETS = 1 << 16
 SMOOTHING = 0.1
 SAMPLE_PER_LANGUAGE = 1500  # documents to learn from, on average
-MAX_LANGUAGES = 64  # the most frequent ones; bounds the model
 UNDETERMINED = "und"
 
 
@@ -31,36 +30,46 @@ def trigrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict | None:
-    """Languages, their log priors over all of `docs`, and log probabilities by bucket; None without labels.
+    """Every labelled language, with its log prior over all of `docs` and its log probabilities by bucket; None without labels.
 
     Priors count every labelled row; trigrams are counted by Spark over a
-    sample that the hash of the id picks.
+    sample that the hash of the id picks. The model lists only the buckets
+    that a language has, from `starts` on, and one value for all others.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang")
-              .limit(MAX_LANGUAGES).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return None
     names = sorted(counts)
     share = F.create_map(*[F.lit(x) for k in names for x in (k, SAMPLE_PER_LANGUAGE / counts[k])])
-    sample = rows.where(F.col("lang").isin(names)).where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20) < share[F.col("lang")])
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20) < share[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, place = np.zeros((len(names), BUCKETS), np.int64), {k: i for i, k in enumerate(names)}
+        place = {k: i for i, k in enumerate(names)}
         for b in sliced(batches, "text"):
             lang = np.array([place[x] for x in b.column("lang").to_pylist()])
             for row, bucket in trigrams(b.column("text").to_pylist()):
-                total += np.bincount(lang[row] * BUCKETS + bucket, minlength=total.size).reshape(total.shape)
-        lang, bucket = np.nonzero(total)
-        yield pa.record_batch({"lang": lang, "bucket": bucket, "n": total[lang, bucket]})
+                keys, n = np.unique(lang[row] * BUCKETS + bucket, return_counts=True)
+                yield pa.record_batch({"key": keys, "n": n})
 
-    found = (map_batches(sample.select("text", "lang"), count, "lang long, bucket long, n long")
-             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
-    total = np.full((len(names), BUCKETS), SMOOTHING)
-    total[found["lang"].to_numpy(), found["bucket"].to_numpy()] += found["n"].to_numpy()
-    prior = np.log(np.array([counts[k] for k in names]) / sum(counts.values()))
-    return {"names": names, "prior": prior, "weights": np.log(total / total.sum(axis=1, keepdims=True)).astype(np.float32)}
+    found = map_batches(sample.select("text", "lang"), count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    keys, n = found["key"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(keys)
+    lang, bucket, n = keys[order] // BUCKETS, keys[order] % BUCKETS, n[order]
+    total = np.bincount(lang, n, minlength=len(names)) + SMOOTHING * BUCKETS
+    return {"names": names, "prior": np.log(np.array([counts[k] for k in names]) / sum(counts.values())),
+            "starts": np.searchsorted(lang, np.arange(len(names) + 1)), "buckets": bucket.astype(np.uint16),
+            "logs": np.log((n + SMOOTHING) / total[lang]).astype(np.float32), "others": np.log(SMOOTHING / total).astype(np.float32)}
+
+
+def weights(model: dict) -> Iterator[np.ndarray]:
+    """The log probabilities of all buckets, language by language, in an array that the next one takes over."""
+    full = np.empty(BUCKETS, np.float32)
+    for others, start, stop in zip(model["others"], model["starts"], model["starts"][1:]):
+        full.fill(others)
+        full[model["buckets"][start:stop]] = model["logs"][start:stop]
+        yield full
 
 
 def identify(texts: list[str | None], model: dict | None) -> tuple[list[str], np.ndarray]:
@@ -69,8 +78,8 @@ def identify(texts: list[str | None], model: dict | None) -> tuple[list[str], np
     logs, seen = np.zeros(size), np.zeros(len(texts), np.int64)
     for row, bucket in trigrams(texts) if model else ():
         seen += np.bincount(row, minlength=len(texts))
-        for i, weights in enumerate(model["weights"]):
-            logs[:, i] += np.bincount(row, weights[bucket], minlength=len(texts))
+        for i, by_bucket in enumerate(weights(model)):
+            logs[:, i] += np.bincount(row, by_bucket[bucket], minlength=len(texts))
     if not model:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     logs += model["prior"]

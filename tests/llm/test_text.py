@@ -23,6 +23,16 @@ def test_languages_of_unseen_texts(docs, rows, no_docs):
     assert kept == {i for i, t, _ in rows if i is None or i not in (400, 401, 402, 403, 406)}
 
 
+def test_every_labelled_language_is_learnt(spark):
+    """Each made-up language has letters of its own, and the later ones have fewer texts."""
+    rng = random.Random(3)
+    texts = [(lang, " ".join("".join(chr(0x4E00 + 9 * lang + rng.randrange(9)) for _ in range(4)) for _ in range(30)))
+             for lang in range(90) for _ in range(2 + (lang < 64))]
+    docs = spark.createDataFrame([(i, text, f"l{lang}") for i, (lang, text) in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.id: r.lang_pred for r in language.predict(docs, language.learn(docs)).collect()}
+    assert got == {i: f"l{lang}" for i, (lang, _) in enumerate(texts)}
+
+
 def test_long_texts_count_each_trigram_once(monkeypatch):
     texts = ["abcd efgh " * 40, "x" * 500, None, "a"]
     count = lambda: sorted((r, b) for row, bucket in language.trigrams(texts) for r, b in zip(row.tolist(), bucket.tolist()))
