@@ -23,9 +23,9 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def with_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """Drops documents without letters, and those where no language is more probable than `least`."""
+    """Drops documents without letters, those unlike all labelled languages, and those where none is more probable than `least`."""
     found = language.predict(docs, language.learn(docs))
-    unknown = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < least)
+    unknown = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < least) | F.col("foreign")
     return without(docs, found.where(unknown).select(F.col("id").alias("doc_id")), "unidentified")
 
 

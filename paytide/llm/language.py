@@ -17,6 +17,8 @@ BUCKETS = 1 << 16
 SMOOTHING = 0.1
 SAMPLE_PER_LANGUAGE = 1500  # documents to learn from, on average
 UNDETERMINED = "und"
+FOREIGN = 3.0  # how far below its language's labelled texts a text's mean log probability per trigram shows another language
+SPARED = 120.0  # log probability that a name, key or address may cost, so that it doesn't decide on a short text
 
 
 def trigrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -35,6 +37,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     Priors count every labelled row; trigrams are counted by Spark over a
     sample that the hash of the id picks. The model lists only the buckets
     that a language has, from `starts` on, and one value for all others.
+    `usual` is the mean log probability of a trigram that is left out itself.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("lang is not null and text is not null")
@@ -57,8 +60,10 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     keys, n = found["key"].to_numpy(), found["n"].to_numpy()
     order = np.argsort(keys)
     lang, bucket, n = keys[order] // BUCKETS, keys[order] % BUCKETS, n[order]
-    total = np.bincount(lang, n, minlength=len(names)) + SMOOTHING * BUCKETS
-    return {"names": names, "prior": np.log(np.array([counts[k] for k in names]) / sum(counts.values())),
+    seen = np.bincount(lang, n, minlength=len(names))
+    total = seen + SMOOTHING * BUCKETS
+    usual = np.bincount(lang, n * np.log((n - 1 + SMOOTHING) / (total[lang] - 1)), minlength=len(names)) / np.maximum(1, seen)
+    return {"names": names, "prior": np.log(np.array([counts[k] for k in names]) / sum(counts.values())), "usual": usual,
             "starts": np.searchsorted(lang, np.arange(len(names) + 1)), "buckets": bucket.astype(np.uint16),
             "logs": np.log((n + SMOOTHING) / total[lang]).astype(np.float32), "others": np.log(SMOOTHING / total).astype(np.float32)}
 
@@ -72,8 +77,8 @@ def weights(model: dict) -> Iterator[np.ndarray]:
         yield full
 
 
-def identify(texts: list[str | None], model: dict | None) -> tuple[list[str], np.ndarray]:
-    """The most probable language of each text, and its probability."""
+def identify(texts: list[str | None], model: dict | None) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The most probable language of each text, its probability among those learnt, and whether the text is too unlike it."""
     size = (len(texts), len(model["names"]) if model else 1)
     logs, seen = np.zeros(size), np.zeros(len(texts), np.int64)
     for row, bucket in trigrams(texts) if model else ():
@@ -81,24 +86,29 @@ def identify(texts: list[str | None], model: dict | None) -> tuple[list[str], np
         for i, by_bucket in enumerate(weights(model)):
             logs[:, i] += np.bincount(row, by_bucket[bucket], minlength=len(texts))
     if not model:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
     logs += model["prior"]
+    best = logs.argmax(axis=1)
+    missing = seen * model["usual"][best] + model["prior"][best] - logs.max(axis=1)
     odds = np.exp(logs - logs.max(axis=1, keepdims=True))
     score = np.where(seen > 0, 1 / odds.sum(axis=1), 0.0)
-    return [model["names"][i] if n else UNDETERMINED for i, n in zip(logs.argmax(axis=1), seen)], score
+    return [model["names"][i] if n else UNDETERMINED for i, n in zip(best, seen)], score, missing > FOREIGN * seen + SPARED
 
 
 def predict(docs: DataFrame, model: dict | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, lang_pred, score) of every row; `und` with score 0 if the text is null or has no letter."""
+    """(id, lang_pred, score, foreign) of every row; `und` with score 0 if the text is null or has no letter.
+
+    `foreign` texts are most likely in a language without labelled texts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in sliced(batches, "text"):
-            names, score = identify(b.column("text").to_pylist(), shared.value)
-            yield pa.record_batch({"id": b.column("id"), "lang_pred": pa.array(names, pa.string()), "score": score})
+            names, score, foreign = identify(b.column("text").to_pylist(), shared.value)
+            yield pa.record_batch({"id": b.column("id"), "lang_pred": pa.array(names, pa.string()), "score": score, "foreign": foreign})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return map_batches(rows, run, "id long, lang_pred string, score double")
+    return map_batches(rows, run, "id long, lang_pred string, score double, foreign boolean")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

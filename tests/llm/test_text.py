@@ -23,6 +23,17 @@ def test_languages_of_unseen_texts(docs, rows, no_docs):
     assert kept == {i for i, t, _ in rows if i is None or i not in (400, 401, 402, 403, 406)}
 
 
+def test_texts_in_unknown_languages_are_dropped(docs):
+    """The third language, the key and the address are made up for this test."""
+    rng = random.Random(4)
+    unknown = [(1000 + i, " ".join("".join(rng.choices(["pfi", "wuq", "che", "yad", "jsy"], k=2)) for _ in range(n))) for i, n in enumerate((12, 60, 900))]
+    clean = [(2000 + 10 * i + n, sentence(lang, n, rng)) for i, lang in enumerate(("xa", "xb")) for n in (1, 2, 5, 9)]
+    clean += [(3000, 'token = "9f8e7d6cab" ' + sentence("xa", 4, rng)), (3001, sentence("xb", 9, rng) + " pfi.wuq@example.com")]
+    more = docs.sparkSession.createDataFrame(unknown + clean, "doc_id long, text string")
+    kept = filters.with_language(docs.select("doc_id", "text", "lang").unionByName(more, allowMissingColumns=True))
+    assert {r.doc_id for r in kept.where("doc_id >= 1000").collect()} == {i for i, _ in clean}
+
+
 def test_every_labelled_language_is_learnt(spark):
     """Each made-up language has letters of its own, and the later ones have fewer texts."""
     rng = random.Random(3)
