@@ -4,7 +4,8 @@ Adjacent symbols are merged in the order of their scores, leftmost first, from
 an agenda of pairs. No piece of such a vocabulary mixes letters with other
 characters or has a space behind its start, so texts fall into segments that
 are encoded on their own, and each worker remembers the segments it has met.
-All segments that a batch adds are checked against the sentencepiece library.
+All segments that a batch adds are checked against the sentencepiece library,
+which also decodes the ids.
 """
 
 from __future__ import annotations
@@ -62,8 +63,6 @@ class PieceModel:
         first = next(i for i, p in enumerate(spec.pieces) if p.type == BYTE)
         self.byte_ids = range(first, first + 256)
         self.end_id = trained.eos_id
-        self.bytes_of = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else bytes([i - first]) if p.type == BYTE
-                         else " ⁇ ".encode() if p.type == UNKNOWN else b"" for i, p in enumerate(spec.pieces)]
         self.segment = self._segments()
         self.known = Segments(self.merge, {})
 
@@ -144,8 +143,8 @@ class PieceModel:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        """The text of `ids`, without the space that encoding puts first."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        """The library's text of `ids`, without the space that encoding puts first."""
+        return self.library.decode(ids)
 
 
 _models: dict[int, PieceModel] = {}

@@ -156,3 +156,11 @@ def test_odd_pieces(text, tokenizers):
         model = pieces.PieceModel(f.read())
     assert model.encode([text]) == [model.library.encode(text)]
     assert model.decode(model.encode([text])[0]) == model.library.decode(model.library.encode(text))
+
+
+def test_the_library_decodes(tokenizers, monkeypatch):
+    with open(f"{tokenizers}/piece_bpe_32k.model", "rb") as f:
+        model = pieces.PieceModel(f.read())
+    asked = []
+    monkeypatch.setattr(model.library, "decode", lambda ids: asked.append(ids) or "its answer")
+    assert model.decode([5, 6]) == "its answer" and asked == [[5, 6]]
