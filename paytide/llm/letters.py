@@ -7,7 +7,8 @@ from functools import cache
 
 import numpy as np
 
-PORTION = 1 << 20  # characters held as arrays at a time
+PORTION = 1 << 20  # characters of one text held as arrays at a time
+TOGETHER = 1 << 17  # the same for texts side by side; workers are reused and keep the memory that they once needed
 SPACE = 32
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -17,12 +18,14 @@ INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 def folding() -> np.ndarray:
     """The lower-case letter of every letter, and a space for every other character."""
     lower = ((chr(i), chr(i).lower()) for i in range(0x110000))
-    return np.array([ord(low) if c.isalpha() and len(low) == 1 else ord(c) if c.isalpha() else SPACE for c, low in lower], np.uint32)
+    return np.fromiter((ord(low) if c.isalpha() and len(low) == 1 else ord(c) if c.isalpha() else SPACE for c, low in lower), np.uint32)
 
 
-@cache
-def powers(factor: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(2 * PORTION + 64, factor, np.uint64)]))
+def powers(factor: np.uint64, n: int) -> np.ndarray:
+    """The first `n` powers of `factor`, from the zeroth on."""
+    out = np.full(n, factor)
+    out[:1] = 1
+    return np.multiply.accumulate(out, out=out)
 
 
 def portions(texts: list[str | None], overlap: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -44,7 +47,7 @@ def portions(texts: list[str | None], overlap: int) -> Iterator[tuple[np.ndarray
         while at < len(text):
             stop = len(text) if len(text) - at <= PORTION else text.rfind(" ", at + 1, at + PORTION)
             stop = stop if stop > at else at + PORTION
-            if parts and held + stop - at > PORTION:
+            if parts and (more[-1] or held + stop - at > TOGETHER):
                 yield folded()
                 parts, rows, more, held = [], [], [], 0
             parts.append(text[at:stop + overlap] + " ")
@@ -65,8 +68,8 @@ def word_prefixes(codes: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarra
     letter = np.concatenate([[False], codes != SPACE, [False]])
     starts, = np.nonzero(letter[1:] & ~letter[:-1])
     stops, = np.nonzero(~letter[1:] & letter[:-1])
-    up, down = powers(int(FACTOR)), powers(int(INVERSE))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(codes.astype(np.uint64) * up[:len(codes)], dtype=np.uint64)])
+    down = powers(INVERSE, len(codes) + 1)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers(FACTOR, len(codes)), dtype=np.uint64)])
     yield starts, (total[stops] - total[starts]) * down[starts]
     for n in lengths:
         long = starts[stops - starts > n]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     characters stand for themselves, the rest are numbered from 256.
     """
     spec = json.loads(tokenizer_json)
+    splits = spec["pre_tokenizer"] or {}
+    if spec["normalizer"] or (splits.get("type"), splits.get("add_prefix_space"), splits.get("use_regex", True)) != ("ByteLevel", False, True):
+        raise ValueError("only byte-level vocabularies without normalization and with the usual splitting are supported")
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -41,15 +45,16 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
-    """Text to ids, equal to ``Tokenizer.encode(text, add_special_tokens=False).ids``."""
-    fast, slow = byte_level_encoding(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    """Text to ids, equal to ``Tokenizer.encode(text, add_special_tokens=False).ids``; one is kept per worker."""
+    fast, slow = byte_level_encoding(tokenizer_json), cache(lambda: Tokenizer.from_str(tokenizer_json))
 
     def encode(text: str) -> np.ndarray:
         try:
             return fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # its splitter gives up on white space of some hundred thousand characters
-            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(slow().encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 
