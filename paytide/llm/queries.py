@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytide.llm import exact, language, packing, pagetext, pieces, sharding, simhash, topk, toxicity, warc
+from paytide.llm import align, exact, language, packing, pagetext, pieces, sharding, simhash, topk, toxicity, warc
 from paytide.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -96,3 +96,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     found = warc.read_archives(spark, path)
     return found.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in each document, and how common their links are in the corpus."""
+    found = align.align(table(spark, folder, "documents"), tokenizer(PACKING_TOKENIZER), tokenizer(PIECE_MODEL))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return (align.with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+            .select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
