@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytide.llm import align, exact, language, packing, pagetext, pieces, sharding, simhash, topk, toxicity, warc
+from paytide.llm import align, exact, language, packing, pagetext, periodic, personal, pieces, sharding, simhash, topk, toxicity, warc
 from paytide.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -104,3 +104,25 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     return (align.with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
             .select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each text: how many, the one with the most periods, and digests of all runs and of the text without repeats."""
+    found = periodic.find_runs(docs).withColumn("best", periodic.strongest())
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: how much the patterns match, a digest of that, and all spans with further mentions."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = personal.find_personal_data(table(spark, folder, "documents"))
+    found = found.withColumn("matched", F.filter("spans", lambda s: s["matched"]))
+    counts = [F.size(F.filter("matched", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(F.col("matched")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
