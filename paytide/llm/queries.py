@@ -123,6 +123,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     found = personal.find_personal_data(table(spark, folder, "documents"))
     found = found.withColumn("matched", F.filter("spans", lambda s: s["matched"]))
-    counts = [F.size(F.filter("matched", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    counts = [F.size(F.expr(f"filter(matched, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(F.col("matched")).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
