@@ -5,16 +5,20 @@ Validity of a row depends on the payroll weeks, and the weeks are built only
 from dates having a committed node, so the two are resolved by a fixed point:
 fail nodes on employee grounds, build weeks from the remaining dates, fail
 nodes with an entry date outside the weeks opened by their op date, rebuild
-the weeks, and repeat until no node fails. Failed nodes never return.
+the weeks, and repeat. Failed nodes never return. Weeks depend only on which
+dates still have a node, so the rounds end as soon as no date was lost.
 
 The fixed point iterates on small tables only: the distinct
-(node, entry date) pairs of the clock rows and the calendar of weeks.
+(node, entry date) pairs of the clock rows and the calendar of weeks. The
+calendar has one row per day at most and is the only thing the driver sees.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
-from pyspark.sql import DataFrame
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.functions.calendar import (greedy_week_starts, month_label, thursday_in_week,
@@ -23,9 +27,9 @@ from paytide.functions.skew import salted_join
 from paytide.sources.tables import OPERATIONS, Tables
 
 NODE = ["source_file", "op_date"]
-# Calendar tables hold at most one row per calendar day of the operation span;
-# beyond this many rows they are joined by shuffle instead of broadcast.
-CALENDAR_BROADCAST_ROWS = 200_000
+# Day nodes, one per site and operation day, are broadcast up to this number and joined by shuffle beyond.
+BROADCAST_NODES = 200_000
+OPERATION_DAYS = "op_date date, has_clock boolean"
 
 
 def employee_reason() -> F.Column:
@@ -56,16 +60,9 @@ def all_nodes(t: Tables) -> DataFrame:
     return out.distinct()
 
 
-def build_weeks(committed_dates: DataFrame) -> DataFrame:
-    """Greedy seven-day cover of the committed operation dates (one row per week)."""
-    folded = committed_dates.agg(F.sort_array(F.collect_set("op_date")).alias("dates"))
-    return folded.select(F.explode(greedy_week_starts(F.col("dates"))).alias("week_start"))
-
-
-def week_days(weeks: DataFrame) -> DataFrame:
+def week_days(spark: SparkSession, weeks: list[dt.date]) -> DataFrame:
     """Date dimension: the seven days of each payroll week -> week_start."""
-    return weeks.select(F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("day"),
-                        "week_start")
+    return spark.createDataFrame([(w + dt.timedelta(days=i), w) for w in weeks for i in range(7)], "day date, week_start date")
 
 
 @dataclass
@@ -74,53 +71,48 @@ class Calendar:
 
     nodes: DataFrame          # (source_file, op_date, committed)
     weeks: DataFrame          # (week_start)
-    days: DataFrame           # (day, week_start), broadcast-ready
+    days: DataFrame           # (day, week_start), broadcast
+    dates: DataFrame          # (op_date, has_clock) of every date with a committed node, settled ones included
     clock: DataFrame          # clock rows with emp_reason, entry_date, hired_on, removed_on
     iterations: int
-    pairs: DataFrame          # (node, entry_date) of clock rows valid on employee grounds
 
 
-def resolve_calendar(t: Tables, employees: DataFrame, materialize) -> Calendar:
-    """Run the commitment fixed point; each round materializes only its newly failed nodes."""
-    clock = clock_with_employee(t, employees)
-    nodes, n_nodes = materialize.counted(all_nodes(t), "nodes")
-    # weeks and their days are bounded by the distinct operation dates (at most
-    # one per node); check once, counting dates only when the node count is large
-    small_calendar = (n_nodes * 7 <= CALENDAR_BROADCAST_ROWS or
-                      nodes.select("op_date").distinct().count() * 7 <= CALENDAR_BROADCAST_ROWS)
-
-    def calendar_of(failed_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        alive = nodes.join(failed_nodes, NODE, "left_anti")
-        weeks = build_weeks(alive.select("op_date").distinct())
-        days = week_days(weeks)
-        return weeks, (F.broadcast(days) if small_calendar else days)
+def resolve_calendar(t: Tables, employees: DataFrame, materialize, settled: DataFrame | None = None) -> Calendar:
+    """Run the commitment fixed point; each round materializes only the nodes still alive.
 
+    With `settled` (op_date, has_clock), the committed dates before the first
+    day of `t`, the calendar goes on from these. That first day must then begin a
+    payroll week or lie behind all of them.
+    """
+    spark = employees.sparkSession
+    clock = clock_with_employee(t, employees)
+    settled = spark.createDataFrame([], OPERATION_DAYS) if settled is None else settled
     # one pass over the clock rows: per (node, entry date), whether any row is invalid on employee grounds
-    per_pair = materialize(
-        clock.groupBy(*NODE, "entry_date").agg(F.max(F.col("emp_reason").isNotNull()).alias("_bad")), "pairs-all")
-    failed = materialize(per_pair.where("_bad").select(*NODE).distinct(), "failed-0")
-    pairs = per_pair.where(~F.col("_bad")).select(*NODE, "entry_date").join(failed, NODE, "left_anti")
-    iterations = 0
+    pairs = materialize(
+        clock.groupBy(*NODE, "entry_date").agg(F.max(F.col("emp_reason").isNotNull()).alias("_bad")), "pairs")
+    judged = pairs.groupBy(*NODE).agg(F.max("_bad").alias("_bad"), F.lit(True).alias("has_clock"))
+    nodes, n_nodes = materialize.counted(
+        all_nodes(t).join(judged, NODE, "left").select(*NODE, F.coalesce("_bad", F.lit(False)).alias("_bad"),
+                                                       F.coalesce("has_clock", F.lit(False)).alias("has_clock")), "nodes")
+    alive, known, iterations = nodes.where(~F.col("_bad")), None, 0
     while True:
-        iterations += 1
-        _, days = calendar_of(failed)
-        live_pairs = pairs.join(failed, NODE, "left_anti")
-        bad = (live_pairs.join(days, live_pairs.entry_date == days.day, "left")
+        folded = settled.select("op_date").unionByName(alive.select("op_date")).agg(F.sort_array(F.collect_set("op_date")).alias("dates"))
+        dates, weeks = folded.select("dates", greedy_week_starts(F.col("dates"))).first()
+        if dates == known:
+            break
+        known, iterations = dates, iterations + 1
+        days = F.broadcast(week_days(spark, weeks))
+        live = pairs.join(alive.select(*NODE), NODE)
+        bad = (live.join(days, live.entry_date == days.day, "left")
                .where(F.col("week_start").isNull() | (F.col("week_start") > F.col("op_date")))
                .select(*NODE).distinct())
-        bad, n_bad = materialize.counted(bad, f"failed-{iterations}")
-        if n_bad == 0:
-            break
-        failed = failed.unionByName(bad)
-    weeks, _ = calendar_of(failed)
-    weeks = materialize(weeks, "weeks")
-    days = week_days(weeks)
-    days = materialize(days, "week-days")
-    days = F.broadcast(days) if small_calendar else days
-    node_status = nodes.join(failed.withColumn("_f", F.lit(True)), NODE, "left") \
-        .select(*NODE, F.col("_f").isNull().alias("committed"))
-    node_status = materialize(node_status, "node-status")
-    return Calendar(node_status, weeks, days, clock, iterations, pairs)
+        alive = materialize(alive.join(bad, NODE, "left_anti"), f"alive-{iterations}")
+    status = materialize(nodes.join(alive.select(*NODE, F.lit(True).alias("_alive")), NODE, "left")
+                         .select(*NODE, F.col("_alive").isNotNull().alias("committed")), "node-status")
+    committed = alive.groupBy("op_date").agg(F.max("has_clock").alias("has_clock"))
+    return Calendar(F.broadcast(status) if n_nodes <= BROADCAST_NODES else status,
+                    spark.createDataFrame([(w,) for w in weeks], "week_start date"),
+                    F.broadcast(week_days(spark, weeks)), settled.unionByName(committed), clock, iterations)
 
 
 def attendance_rows(cal: Calendar) -> DataFrame:
@@ -136,6 +128,12 @@ def attendance_rows(cal: Calendar) -> DataFrame:
     return c.withColumn("week_start", F.when(F.col("admitted"), F.col("_wk"))).drop("_wk")
 
 
+def admitted_rows(t: Tables, cal: Calendar) -> DataFrame:
+    """The admitted clock rows with their payroll week: those of committed nodes, which hold valid rows only."""
+    c = t.clock_marks.join(cal.nodes.where("committed").select(*NODE), NODE).withColumn("entry_date", F.to_date("entry_time"))
+    return c.join(cal.days.withColumnRenamed("day", "entry_date"), "entry_date").withColumn("admitted", F.lit(True))
+
+
 def committed_days(cal: Calendar, attendance: DataFrame) -> DataFrame:
     bad = (attendance.where(F.col("reason").isNotNull() & (F.col("reason") != "day_rejected"))
            .groupBy(*NODE).agg(F.count("*").alias("bad_rows")))
@@ -151,12 +149,8 @@ def payroll_weeks(cal: Calendar) -> DataFrame:
         thursdays_in_month(ws).alias("thursdays_in_month"))
 
 
-def committed_dates(cal: Calendar) -> DataFrame:
-    return cal.nodes.where("committed").select("op_date").distinct()
-
-
 def payroll_months(cal: Calendar) -> DataFrame:
-    months = (committed_dates(cal).groupBy(F.trunc("op_date", "MM").alias("month_start"))
+    months = (cal.dates.groupBy(F.trunc("op_date", "MM").alias("month_start"))
               .agg(F.min("op_date").alias("opened_on")))
     weeks = cal.weeks.groupBy(F.trunc("week_start", "MM").alias("month_start")).agg(F.count("*").alias("weeks"))
     return (months.join(weeks, "month_start", "left")

@@ -51,25 +51,21 @@ def hire_admission_frame(t: Tables, materialize) -> DataFrame:
 
     remaining = h.where(F.col("pre_reason").isNull() & F.col("_reserved").isNull()).select("doc", "username", "ord")
     accepted: DataFrame | None = None
-    while True:
+    n_left = 1
+    while n_left:
         by_doc = remaining.groupBy("doc").agg(F.min("ord").alias("_md"))
         by_user = remaining.groupBy("username").agg(F.min("ord").alias("_mu"))
         acc = (remaining.join(by_doc, "doc").join(by_user, "username")
                .where((F.col("ord") == F.col("_md")) & (F.col("ord") == F.col("_mu")))
                .select("doc", "username", "ord"))
-        acc, n_acc = materialize.counted(acc, "hire-round")
-        if n_acc == 0:
-            break
-        accepted = acc if accepted is None else accepted.unionByName(acc)
-        remaining = (remaining.join(acc.select("doc"), "doc", "left_anti")
-                     .join(acc.select("username"), "username", "left_anti"))
-        remaining, n_left = materialize.counted(remaining, "hire-remaining")
-        if n_left == 0:
-            break
-
-    if accepted is None:
-        accepted = h.sparkSession.createDataFrame([], "doc string, username string, ord " +
-                                                  h.schema["ord"].dataType.simpleString())
+        left = (remaining.join(acc.select("doc"), "doc", "left_anti")
+                .join(acc.select("username"), "username", "left_anti"))
+        decided, n_left = materialize.counted(
+            acc.withColumn("_won", F.lit(True)).unionByName(left.withColumn("_won", F.lit(False))), "hire-round", ~F.col("_won"))
+        won = decided.where("_won").drop("_won")
+        accepted = won if accepted is None else accepted.unionByName(won)
+        remaining = decided.where("not _won").drop("_won")
+
     won = accepted.select("ord", F.lit(True).alias("admitted"))
     doc_claim = accepted.select("doc", F.col("ord").alias("_claim_ord"))
     out = h.join(won, "ord", "left").join(doc_claim, "doc", "left")

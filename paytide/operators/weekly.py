@@ -9,7 +9,7 @@ from paytide.constants import CCSS_TYPE_ID, THURSDAY
 from paytide.functions.timecalc import (MONEY_T, deduction_amount, hours_from_micro, pay_amounts,
                                         round_money)
 from paytide.operators.attendance import week_hours
-from paytide.operators.days import NODE, Calendar, committed_dates
+from paytide.operators.days import Calendar
 from paytide.operators.deductions import active_at
 
 
@@ -18,12 +18,11 @@ def close_schedule(cal: Calendar) -> DataFrame:
 
     Each closes the payroll week containing it; a Thursday that is the last
     day of its month also runs the month close. A committed node holds only
-    valid clock rows, so the first admitted op date is the first committed
-    node having clock rows, read from the small (node, entry date) table.
+    valid clock rows, so the first admitted op date is that of the first
+    committed node having clock rows.
     """
-    with_clock = cal.pairs.select(*NODE).distinct().join(cal.nodes.where("committed"), NODE, "left_semi")
-    first = with_clock.select(F.min("op_date")).scalar()
-    closes = (committed_dates(cal)
+    first = cal.dates.where("has_clock").select(F.min("op_date")).scalar()
+    closes = (cal.dates
               .where((F.dayofweek("op_date") == THURSDAY) & (F.col("op_date") >= first))
               .select(F.col("op_date").alias("close_date")))
     return (closes.join(cal.days, closes.close_date == cal.days.day)

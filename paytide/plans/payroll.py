@@ -35,12 +35,13 @@ from paytide.sources.tables import Tables, read_tables
 class Payroll:
     """All payroll datasets derived from one set of input tables."""
 
-    def __init__(self, spark: SparkSession, tables: Tables):
+    def __init__(self, spark: SparkSession, tables: Tables, settled: DataFrame | None = None):
+        """`settled` are the operation days before those in `tables`, for a payroll that goes on from stored results."""
         use_utc(spark)
         # split the busiest badge in joins even where the next aggregate then needs a shuffle of its own
         spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         self.spark = spark
-        self.t = tables
+        self.t, self.settled = tables, settled
         self.materialize = Materializer(spark)
 
     @classmethod
@@ -96,7 +97,7 @@ class Payroll:
     # ---- calendar and admission -----------------------------------------
     @cached_property
     def calendar(self) -> dy.Calendar:
-        return dy.resolve_calendar(self.t, self.employees_full, self.materialize)
+        return dy.resolve_calendar(self.t, self.employees_full, self.materialize, self.settled)
 
     @cached_property
     def attendance(self) -> DataFrame:
@@ -104,7 +105,7 @@ class Payroll:
 
     @cached_property
     def admitted(self) -> DataFrame:
-        return self.attendance.where("admitted")
+        return dy.admitted_rows(self.t, self.calendar)
 
     def attendance_admission(self) -> DataFrame:
         return self.attendance.select("source_file", "op_date", "seq", "doc", "entry_time", "exit_time",

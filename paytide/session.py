@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -98,10 +98,10 @@ class Materializer:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
-        """Materialize and return the row count, observed while writing (no second job)."""
+    def counted(self, df: DataFrame, name: str, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Materialize and return how many rows there are, or meet `condition`, observed while writing (no second job)."""
         self._n += 1
         path = f"{self.root}/{self._n:03d}-{name}"
         obs = Observation(f"rows-{self._n}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        df.observe(obs, F.count_if(F.lit(True) if condition is None else condition).alias("n")).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), int(obs.get["n"])

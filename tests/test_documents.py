@@ -25,6 +25,32 @@ def test_no_mark_is_lost(spark, tmp_path):
     assert [r.user_type for r in tables["hire_ops"].collect()] == [None] and tables["removal_ops"].count() == 1
 
 
+def test_every_element_is_read_once(spark, tmp_path):
+    """Made-up documents with a repeated date, an unreadable one, and damage."""
+    def day(date, *elements):
+        return f'<FechaOperacion Fecha="{date}">{"".join(elements)}</FechaOperacion>'
+
+    def deduction(element, doc):
+        return f'<{element} ValorDocumentoIdentidad="{doc}" TipoDeduccion="Loan"/>'
+
+    attach, detach = "AsociaEmpleadoConDeduccion", "DesasociaEmpleadoConDeduccion"
+    good = (day("2024-01-05", deduction(detach, "1"), deduction(attach, "2"), deduction(detach, "3"), '<EliminarEmpleado ValorDocumentoIdentidad="9"/>')
+            + day("2024-01-06", deduction(detach, "4")) + day("2024-01-05", deduction(attach, "5"), deduction(detach, "6"))
+            + day("2024-99-05", deduction(detach, "7")))
+    texts = {"good": f'<?xml version="1.0"?><!-- a --><Operaciones>{good}</Operaciones>\n', "none": "<Operaciones/>", "cut": f"<Operaciones>{good}",
+             "more": f"<Operaciones>{good}</Operaciones><b>", "other": f"<Otro>{good}</Otro>", "empty": "",
+             "crossed": f"<Operaciones>{good.replace('</Fecha', '</fecha')}</Operaciones>"}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.xml").write_text(text)
+    got = read_operation_xml(spark, str(tmp_path))
+    rows = sorted((str(r.op_date), r.seq, r.action, r.doc) for r in got["deduction_ops"].collect())
+    assert rows == [("2024-01-05", 0, "attach", "2"), ("2024-01-05", 1, "detach", "1"), ("2024-01-05", 2, "detach", "3"), ("2024-01-05", 3, "attach", "5"),
+                    ("2024-01-05", 4, "detach", "6"), ("2024-01-06", 0, "detach", "4"), ("None", 0, "detach", "7")]
+    assert [r.doc for r in got["removal_ops"].collect()] == ["9"] and got["clock_marks"].count() == 0
+    assert sorted(r.source_file.rsplit("/", 1)[1] for r in got["malformed_documents"].collect()) == [
+        "crossed.xml", "cut.xml", *(["empty.xml"] if got["malformed_documents"].where("source_file like '%empty%'").count() else []), "more.xml", "other.xml"]
+
+
 def test_second_catalogue_load_writes_nothing(spark, tmp_path):
     inputs = {n: read_table(spark, data_dir("sf0.001"), n) for n in CATALOGUES}
     first = catalog_load_to(spark, inputs, str(tmp_path)).collect()
