@@ -77,12 +77,13 @@ class Calendar:
     iterations: int
 
 
-def resolve_calendar(t: Tables, employees: DataFrame, materialize, settled: DataFrame | None = None) -> Calendar:
+def resolve_calendar(t: Tables, employees: DataFrame, materialize, settled: DataFrame | None = None,
+                     first: dt.date | None = None) -> Calendar:
     """Run the commitment fixed point; each round materializes only the nodes still alive.
 
-    With `settled` (op_date, has_clock), the committed dates before the first
-    day of `t`, the calendar goes on from these. That first day must then begin a
-    payroll week or lie behind all of them.
+    With `settled` (op_date, has_clock), the committed dates before the day
+    `first`, the calendar goes on from these, and clock rows are those since then.
+    That day must begin a payroll week or lie behind all of them.
     """
     spark = employees.sparkSession
     clock = clock_with_employee(t, employees)
@@ -92,7 +93,7 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize, settled: Data
         clock.groupBy(*NODE, "entry_date").agg(F.max(F.col("emp_reason").isNotNull()).alias("_bad")), "pairs")
     judged = pairs.groupBy(*NODE).agg(F.max("_bad").alias("_bad"), F.lit(True).alias("has_clock"))
     nodes, n_nodes = materialize.counted(
-        all_nodes(t).join(judged, NODE, "left").select(*NODE, F.coalesce("_bad", F.lit(False)).alias("_bad"),
+        all_nodes(t).where(F.lit(True) if first is None else F.col("op_date") >= F.lit(first)).join(judged, NODE, "left").select(*NODE, F.coalesce("_bad", F.lit(False)).alias("_bad"),
                                                        F.coalesce("has_clock", F.lit(False)).alias("has_clock")), "nodes")
     alive, known, iterations = nodes.where(~F.col("_bad")), None, 0
     while True:

@@ -9,6 +9,7 @@ Catalyst optimizes end to end.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,13 @@ from paytide.sources.tables import Tables, read_tables
 class Payroll:
     """All payroll datasets derived from one set of input tables."""
 
-    def __init__(self, spark: SparkSession, tables: Tables, settled: DataFrame | None = None):
-        """`settled` are the operation days before those in `tables`, for a payroll that goes on from stored results."""
+    def __init__(self, spark: SparkSession, tables: Tables, settled: DataFrame | None = None, first: dt.date | None = None):
+        """A payroll that goes on from stored results gets the `settled` operation days before its `first` day."""
         use_utc(spark)
         # split the busiest badge in joins even where the next aggregate then needs a shuffle of its own
         spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         self.spark = spark
-        self.t, self.settled = tables, settled
+        self.t, self.settled, self.first = tables, settled, first
         self.materialize = Materializer(spark)
 
     @classmethod
@@ -97,7 +98,7 @@ class Payroll:
     # ---- calendar and admission -----------------------------------------
     @cached_property
     def calendar(self) -> dy.Calendar:
-        return dy.resolve_calendar(self.t, self.employees_full, self.materialize, self.settled)
+        return dy.resolve_calendar(self.t, self.employees_full, self.materialize, self.settled, self.first)
 
     @cached_property
     def attendance(self) -> DataFrame:
