@@ -7,14 +7,17 @@ a fresh `Payroll` over the whole tables and returns one lazy result.
 from __future__ import annotations
 
 from collections.abc import Callable
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytide.operators.audit import append_events
+from paytide.operators.oplog import union_operations
 from paytide.plans import catalog, export, replay
 from paytide.plans.payroll import Payroll
 from paytide.session import new_folder, use_utc
-from paytide.sources import received
+from paytide.sources import received, xml
 from paytide.sources.tables import read_table
 from paytide.streaming import live, operations
 
@@ -156,3 +159,11 @@ def type_catalog_load(spark: SparkSession, base: str, store: str | None = None)
     """Load the types in the catalogue documents received into `store` (a new folder when not given)."""
     use_utc(spark)
     return received.type_catalog_load(read_table(spark, base, "received_documents"), store or new_folder(spark, "types"))
+
+
+def xml_intake(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of all operation documents received, by document, as an operation log without order numbers."""
+    use_utc(spark)
+    documents = read_table(spark, base, "received_documents").where("kind = 'operations'")
+    parsed = xml.parse_documents(documents.select(F.col("document_id").cast("string").alias("source_file"), "content"))
+    return union_operations(SimpleNamespace(**xml.shred_operations(parsed))).drop("kind_rank")
