@@ -6,19 +6,20 @@ a fresh `Payroll` over the whole tables and returns one lazy result.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytide.operators.audit import append_events
+from paytide.operators.audit import append_events, named, search_events
 from paytide.operators.oplog import union_operations
 from paytide.plans import catalog, export, replay
 from paytide.plans.payroll import Payroll
 from paytide.session import new_folder, use_utc
 from paytide.sources import received, xml
-from paytide.sources.tables import read_table
+from paytide.sources.tables import INTAKE_SCHEMAS, read_table
 from paytide.streaming import live, operations
 
 
@@ -93,9 +94,26 @@ net_pay_quantiles = dataset("net_pay_quantiles")
 distinct_workers_daily = dataset("distinct_workers_daily")
 
 
-def employee_search(spark: SparkSession, base: str, filter_text: str | None = "") -> DataFrame:
-    """Active employees matching `filter_text` (empty: all)."""
-    return _p(spark, base).employee_search(filter_text)
+absent_weeks = dataset("absent_weeks")
+deduction_refunds = dataset("deduction_refunds")
+rejected_day_pay = dataset("rejected_day_pay")
+
+
+def employee_search(spark: SparkSession, base: str, filter_text: str | None = "", store: str | None = None,
+                    username: str | None = None, client_ip: str | None = None) -> DataFrame:
+    """Active employees matching `filter_text` (empty: all); a search with a filter is added to the audit log at `store`, if given."""
+    p = _p(spark, base)
+    if store:
+        search = spark.createDataFrame([(None, dt.datetime.now(dt.UTC), username, filter_text, client_ip)], INTAKE_SCHEMAS["search_requests"])
+        append_events(named(search_events(search), read_table(spark, base, "event_types")), store)
+    return p.employee_search(filter_text)
+
+
+def search_results(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The answers to all searches received; those with a filter are added once to the audit log at `store` (a new one when not given)."""
+    p, requests = _p(spark, base), read_table(spark, base, "search_requests")
+    append_events(named(search_events(requests), read_table(spark, base, "event_types")), store or new_folder(spark, "audit"))
+    return p.search_results(requests)
 
 
 def operations_replay(spark: SparkSession, base: str) -> DataFrame:

@@ -110,29 +110,54 @@ def year_to_date_pay(weekly: DataFrame) -> DataFrame:
                          F.sum("net").over(w).cast(MONEY_T).alias("ytd_net"))
 
 
+def overlapping_between(spans: DataFrame) -> DataFrame:
+    """The spans that overlap another on a day strictly between the first and last day of one of them.
+
+    A span that starts or ends there does, and so does one of negative length with
+    both ends there. Both questions are answered from one row per doc and day: how
+    far the longest span begun before reaches, and where the next one ends.
+    """
+    long = spans.where("forward and last > first + 1")
+    spans = spans.join(long.select("doc").distinct(), "doc", "left_semi")
+    ends = F.expr("""if(forward, array(named_struct('day', first, 'end', first), named_struct('day', last, 'end', last)),
+                        array(named_struct('day', first, 'end', last)))""")
+    days = (spans.select("doc", F.inline(ends), F.lit(None).cast("int").alias("reach"))
+            .unionByName(long.select("doc", F.col("first").alias("day"), F.lit(None).cast("int").alias("end"), F.col("last").alias("reach")))
+            .groupBy("doc", "day").agg(F.min("end").alias("end"), F.max("reach").alias("reach")))
+    by_day = Window.partitionBy("doc").orderBy("day")
+    days = days.select("doc", "day", F.max("reach").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("reach"),
+                       F.min("end").over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("next"))
+    at_first = days.select("doc", F.col("day").alias("first"), F.col("reach").alias("before_first"), "next")
+    at_last = days.select("doc", F.col("day").alias("last"), F.col("reach").alias("before_last"))
+    return (spans.join(at_first, ["doc", "first"]).join(at_last, ["doc", "last"], "left")
+            .where("before_first > if(forward, first, last) or forward and (before_last > last or next < last)"))
+
+
 def attendance_anomalies(admitted: DataFrame) -> DataFrame:
     """Flag admitted marks with a negative span, a span over 24 h, or an overlap.
 
     Two marks of one doc overlap when each starts before the other ends. Equal
     spans share their answer, so the marks are first reduced to the distinct
     spans of each doc; these are bounded by the clock, not by how many people
-    use one badge. Each span is placed in every day it touches, and sorted
+    use one badge. Each span is placed in its first and last day, and sorted
     there by its earlier end. A span then overlaps an earlier one that ends
     after its entry, or a later one that starts before its exit. Spans of no or
-    negative length only overlap spans of positive length around them.
+    negative length only overlap spans of positive length around them. What
+    happens on the days between is left to `overlapping_between`.
     """
     rows = admitted.dropDuplicates(ADDRESS).select(*ADDRESS, "doc", "entry_time", "exit_time")
     span = ["doc", "entry_time", "exit_time"]
     a, b, forward = F.col("entry_time"), F.col("exit_time"), F.col("forward")
-    days = F.sequence(F.to_date(F.least(a, b)), F.to_date(F.greatest(a, b)))
-    spans = (rows.where(b.isNotNull()).groupBy(*span).agg(F.count("*").alias("n"))
-             .withColumn("forward", a < b).withColumn("day", F.explode(days)))
+    distinct = (rows.where(b.isNotNull()).groupBy(*span).agg(F.count("*").alias("n")).withColumn("forward", a < b)
+                .withColumns({"first": F.unix_date(F.to_date(F.least(a, b))), "last": F.unix_date(F.to_date(F.greatest(a, b)))}))
+    spans = distinct.withColumn("day", F.explode(F.array_distinct(F.array("first", "last"))))
     order = [F.least(a, b), forward, F.greatest(a, b)]
     up, down = (Window.partitionBy("doc", "day").orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
                 for o in (order, [c.desc() for c in order]))
     overlapping = (F.coalesce(F.max(F.when(forward, b)).over(up) > a, F.lit(False))
                    | forward & (F.coalesce(F.min(a).over(down) < b, F.lit(False)) | (F.col("n") > 1)))
-    found = spans.withColumn("overlapping", overlapping).where("overlapping").select(*span, "overlapping").distinct()
+    found = spans.withColumn("overlapping", overlapping).where("overlapping").select(*span)
+    found = found.unionByName(overlapping_between(distinct).select(*span)).distinct().withColumn("overlapping", F.lit(True))
     no = F.lit(False)
     return (rows.join(found, span, "left")
             .select(*ADDRESS, "doc", F.coalesce(b < a, no).alias("negative_span"),

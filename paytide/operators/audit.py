@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from paytide.constants import (CODE_OK, CODE_UNKNOWN_USER, CODE_WRONG_PASSWORD, EVENT_ATTENDANCE,
                                EVENT_FILTER_QUERY, EVENT_HIRE, EVENT_LOGIN_FAILED, EVENT_LOGIN_OK,
@@ -76,37 +77,54 @@ def audit_log(hire_decisions: DataFrame, removals: DataFrame, shift_decisions: D
 
 
 
+def web_event(origin: str, time: str) -> list[Column]:
+    """What all events of the web front end have: no operation row, and the time in Central America, six hours behind UTC all year."""
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("op_date", "date"), ("source_file", "string"), ("seq", "int"))]
+    return [F.col(origin).alias("origin_id"), *none, F.col("username").alias("subject"), F.col("client_ip").alias("post_ip"),
+            (F.col(time) - F.expr("INTERVAL 6 HOURS")).alias("posted_at")]
+
+
+def search_events(searches: DataFrame) -> DataFrame:
+    """One event per search with a filter."""
+    text = F.trim("filter_text")
+    return searches.where(F.length(text) > 0).select(
+        F.lit(EVENT_FILTER_QUERY).alias("event_type_id"), *web_event("request_id", "requested_at"), text.alias("filter_text"), F.to_json(F.struct(text.alias("filter"))).alias("description"))
+
+
+def named(events: DataFrame, event_types: DataFrame) -> DataFrame:
+    names = F.broadcast(event_types.select(F.col("event_type_id").cast("int"), "event_name"))
+    return events.join(names, "event_type_id", "left").select(*AUDIT_COLUMNS)
+
+
 def audit_trail(logins: DataFrame, searches: DataFrame, operations: DataFrame, event_types: DataFrame) -> DataFrame:
-    """Sign-ins, sign-outs, searches with a filter and admitted operations as rows of one audit log.
+    """Sign-ins, sign-outs, searches with a filter and admitted operations as rows of one audit log."""
+    def none(kind: str) -> Column:
+        return F.lit(None).cast(kind)
 
-    Events of the web front end carry the local time of Central America, which
-    is six hours behind UTC all year.
-    """
-    local = F.expr("INTERVAL 6 HOURS")
-    text, none = F.trim("filter_text"), lambda kind: F.lit(None).cast(kind)
-    no_row = [none("date").alias("op_date"), none("string").alias("source_file"), none("int").alias("seq")]
     signs = logins.select(
-        F.col("event_type_id").cast("int"), F.col("attempt_id").alias("origin_id"), *no_row, F.col("username").alias("subject"),
-        F.col("client_ip").alias("post_ip"), (F.col("attempted_at") - local).alias("posted_at"), none("string").alias("filter_text"),
+        F.col("event_type_id").cast("int"), *web_event("attempt_id", "attempted_at"), none("string").alias("filter_text"),
         F.when(F.col("event_type_id") == EVENT_LOGOUT, F.lit('{"signed_out":true}'))
         .otherwise(F.to_json(F.struct("result_code", "message"))).alias("description"))
-    found = searches.where(F.length(text) > 0).select(
-        F.lit(EVENT_FILTER_QUERY).alias("event_type_id"), F.col("request_id").alias("origin_id"), *no_row,
-        F.col("username").alias("subject"), F.col("client_ip").alias("post_ip"), (F.col("requested_at") - local).alias("posted_at"),
-        text.alias("filter_text"), F.to_json(F.struct(text.alias("filter"))).alias("description"))
     ops = operations.select(
         F.col("event_type_id").cast("int"), none("bigint").alias("origin_id"), "op_date", "source_file", "seq",
         F.col("doc").alias("subject"), F.lit("127.0.0.1").alias("post_ip"), none("timestamp").alias("posted_at"),
         none("string").alias("filter_text"), "description")
-    names = F.broadcast(event_types.select(F.col("event_type_id").cast("int"), "event_name"))
-    events = signs.unionByName(found).unionByName(ops).join(names, "event_type_id", "left")
-    return events.select(*AUDIT_COLUMNS)
+    return named(signs.unionByName(search_events(searches)).unionByName(ops), event_types)
 
 
 def append_events(events: DataFrame, path: str) -> DataFrame:
     """Add to the log at `path` the events it does not hold yet, and return the log.
 
-    Events that occur more often than in the log are added as often as they are missing.
+    The log is partitioned by day and keeps a key of each event's content. Only the
+    keys of the days that have events are read. Events that occur more often than
+    in the log are added as often as they are missing.
     """
-    events.exceptAll(read_stored(events.sparkSession, path, events.schema)).write.mode("append").parquet(path)
-    return events.sparkSession.read.schema(events.schema).parquet(path)
+    spark, keyed = events.sparkSession, StructType([*events.schema.fields, StructField("event_key", StringType()), StructField("day", DateType())])
+    rows = events.withColumns({"event_key": F.md5(F.to_json(F.struct(*events.columns))), "day": F.coalesce("op_date", F.to_date("posted_at"))})
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    held = (read_stored(spark, path, keyed).where(F.col("day").isin(days)).groupBy("day", "event_key").agg(F.count("*").alias("held")))
+    # equal events share a key, so a group holds the repeats of one event
+    copy = F.row_number().over(Window.partitionBy("day", "event_key").orderBy("event_type_id"))
+    missing = rows.withColumn("copy", copy).join(held, ["day", "event_key"], "left").where(F.col("copy") > F.coalesce("held", F.lit(0)))
+    missing.drop("copy", "held").hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    return read_stored(spark, path, keyed).select(*events.columns)

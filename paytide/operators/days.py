@@ -116,6 +116,18 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize, settled: Data
                     F.broadcast(week_days(spark, weeks)), settled.unionByName(committed), clock, iterations)
 
 
+def calendar_of_all_days(t: Tables, employees: DataFrame, materialize) -> Calendar:
+    """The calendar if every day node committed, whatever marks it holds."""
+    spark, clock = employees.sparkSession, clock_with_employee(t, employees)
+    nodes = materialize(all_nodes(t).withColumn("committed", F.lit(True)), "all-nodes")
+    weeks = nodes.agg(F.sort_array(F.collect_set("op_date")).alias("dates")).select(greedy_week_starts(F.col("dates"))).first()[0]
+    days = F.broadcast(week_days(spark, weeks))
+    usable = clock.where("emp_reason is null").join(days, F.col("entry_date") == days.day).where("week_start <= op_date")
+    dates = (nodes.select("op_date", F.lit(False).alias("has_clock")).unionByName(usable.select("op_date", F.lit(True).alias("has_clock")))
+             .groupBy("op_date").agg(F.max("has_clock").alias("has_clock")))
+    return Calendar(nodes, spark.createDataFrame([(w,) for w in weeks], "week_start date"), days, materialize(dates, "all-dates"), clock, 0)
+
+
 def attendance_rows(cal: Calendar) -> DataFrame:
     """Every clock row with admitted flag, reason and payroll week (attendance admission)."""
     c = cal.clock.join(cal.nodes, NODE, "left")

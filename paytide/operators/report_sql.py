@@ -122,3 +122,39 @@ SELECT doc, source_file, op_date, seq, week_start, entry_date AS work_date, strf
        round((overtime_uh * (hourly_wage * 100)::BIGINT)::DECIMAL(28, 0) * 0.000000015, 2) AS overtime_amount,
        round((holiday_uh * (hourly_wage * 100)::BIGINT)::DECIMAL(28, 0) * 0.00000002, 2) AS holiday_amount
 FROM hour_rows"""
+
+EMPLOYEE_LIST_SQL = "SELECT doc, full_name, position_name, hourly_wage FROM employees WHERE removed_on IS NULL"
+
+WEEKLY_DEDUCTION_REPORT_SQL = """
+SELECT l.doc, week_start, line_kind, l.deduction_type_id, deduction_name, amount,
+       (CASE WHEN l.deduction_type_id = 1 THEN 10.67 WHEN value <= 1 THEN value * 100 ELSE 0 END)::DECIMAL(10, 2) AS percentage, amount = 0 AS hidden
+FROM weekly_deduction_lines l LEFT JOIN deduction_types USING (deduction_type_id) LEFT JOIN validity v USING (doc, deduction_type_id)"""
+
+MONTHLY_REPORT_SQL = """
+SELECT doc, month_start, upper(strftime(month_start, '%B %Y')) AS month_label, gross, total_deductions, net,
+       row_number() OVER (PARTITION BY doc ORDER BY month_start) AS ordinal, count(*) OVER (PARTITION BY doc) AS months_shown
+FROM monthly_payroll"""
+
+MONTHLY_DEDUCTION_REPORT_SQL = """
+SELECT d.doc, month_start, upper(strftime(month_start, '%B %Y')) AS month_label, deduction_type_id, deduction_name, amount,
+       coalesce(value * 100, 0)::DECIMAL(18, 2) AS percentage
+FROM monthly_deductions d LEFT JOIN deduction_types USING (deduction_type_id) LEFT JOIN validity v USING (doc, deduction_type_id)"""
+
+ABSENT_WEEKS_SQL = """
+WITH absent AS (SELECT * FROM shift_calendar s WHERE NOT EXISTS (FROM attendance a WHERE a.doc = s.doc AND a.week_start = s.week_start))
+SELECT s.doc, s.week_start, s.shift_name,
+       (SELECT count(*) FROM mark_status m WHERE NOT admitted AND translate(m.doc, ' -', '') = translate(s.doc, ' -', '')
+        AND m.entry_time::DATE BETWEEN s.week_start AND s.week_start + 6) AS lost_marks,
+       CASE WHEN removed_on <= s.week_start + 6 THEN removed_on END AS removed_on
+FROM absent s JOIN employees USING (doc)"""
+
+DEDUCTION_REFUNDS_SQL = """
+WITH charged AS (SELECT doc, week_start, close_date, deduction_type_id, sum(amount) AS charged FROM weekly_deduction_lines GROUP BY ALL),
+declared AS (
+    SELECT c.*, deduction_name, is_percentage, gross, CASE WHEN t.is_mandatory THEN rate WHEN assoc_date <= c.close_date
+           AND (dissoc_date IS NULL OR dissoc_date > c.close_date) THEN value END AS value
+    FROM charged c JOIN weekly_payroll USING (doc, week_start) LEFT JOIN deduction_types t USING (deduction_type_id)
+    LEFT JOIN validity USING (doc, deduction_type_id)),
+due AS (SELECT *, round(coalesce(CASE WHEN is_percentage THEN gross * value ELSE value END, 0), 2)::DECIMAL(18, 2) AS due FROM declared)
+SELECT doc, week_start, deduction_type_id, deduction_name, charged::DECIMAL(18, 2) AS charged, due, (charged - due)::DECIMAL(18, 2) AS refund
+FROM due WHERE charged != due"""

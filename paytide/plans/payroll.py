@@ -29,6 +29,7 @@ from paytide.operators import quality as qa
 from paytide.operators import reports as rp
 from paytide.operators import shifts as sh
 from paytide.operators import weekly as wk
+from paytide.operators.search import search_results
 from paytide.session import Materializer, use_utc
 from paytide.sources.tables import Tables, read_tables
 
@@ -287,6 +288,26 @@ class Payroll:
     def back_pay(self) -> DataFrame:
         return arr.back_pay(self.weekly_gross(), self.weekly)
 
+    def absent_weeks(self) -> DataFrame:
+        return arr.absent_weeks(self.shifts, self.admitted, self.attendance, self.calendar.days, self.employees_full)
+
+    def deduction_refunds(self) -> DataFrame:
+        return arr.deduction_refunds(self.lines, self.weekly, self.validity, self.t.deduction_types)
+
+    def with_all_days(self) -> "Payroll":
+        """The same payroll if every day node committed and only unusable marks were rejected, each by itself."""
+        other = Payroll(self.spark, self.t)
+        other.employees_full, other.validity = self.employees_full, self.validity
+        other.calendar = dy.calendar_of_all_days(self.t, self.employees_full, self.materialize)
+        other.admitted = other.attendance.where("admitted")
+        return other
+
+    def rejected_day_pay(self) -> DataFrame:
+        return arr.rejected_day_pay(self.weekly, self.with_all_days().weekly)
+
+    def search_results(self, requests: DataFrame) -> DataFrame:
+        return search_results(requests, self.employees_full, self.materialize)
+
     def shift_punctuality(self) -> DataFrame:
         return arr.shift_punctuality(self.hours_rows, self.t.shift_types)
 

@@ -47,13 +47,14 @@ def greedy(dates):
 
 
 class Replay:
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, all_days: bool = False):
+        self.folder = folder
         self.t = {n: load(folder, n) for n in (
             "positions", "shift_types", "holidays", "deduction_types", "app_users", "hire_ops",
             "removal_ops", "deduction_ops", "shift_ops", "clock_marks")}
-        self.run()
+        self.run(all_days)
 
-    def run(self):
+    def run(self, all_days: bool):
         t = self.t
         wages = {p["position_name"]: p["hourly_wage"] for p in t["positions"]}
         users = {u["username"] for u in t["app_users"]}
@@ -120,7 +121,7 @@ class Replay:
                     and e["hired_on"] <= r["op_date"] and (e["removed_on"] is None or e["removed_on"] > r["op_date"]))
 
         clocks = t["clock_marks"]
-        failed = {(r["source_file"], r["op_date"]) for r in clocks if not emp_ok(r)}
+        failed = set() if all_days else {(r["source_file"], r["op_date"]) for r in clocks if not emp_ok(r)}
         while True:
             weeks = greedy({d for (_, d) in nodes - failed})
             wk = {ws + dt.timedelta(days=i): ws for ws in weeks for i in range(7)}
@@ -132,7 +133,7 @@ class Replay:
                 ws = wk.get(r["entry_time"].date())
                 if ws is None or ws > r["op_date"]:
                     new.add(node)
-            if not new:
+            if not new or all_days:
                 break
             failed |= new
         self.failed, self.weeks, self.week_of = failed, weeks, wk

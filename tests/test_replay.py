@@ -82,3 +82,15 @@ def test_monthly_payroll_and_vacation(case):
     assert got == want
     vac = {r["doc"]: r["closes"] for r in p.vacation_accrual().collect()}
     assert vac == {d: b.credits.get(d, 0) for d in b.emps}
+
+
+def test_pay_lost_with_rejected_days(case):
+    """Against a replay in which no day is rejected."""
+    p, b = case
+    other, zero = Replay(b.folder, all_days=True), dict(gross=0, total=0, net=0)
+    want = {}
+    for key in {*b.weekly, *other.weekly}:
+        paid, right = b.weekly.get(key, zero), other.weekly.get(key, zero)
+        if any(paid[c] != right[c] for c in zero):
+            want[key] = (paid["gross"], right["gross"], paid["net"], right["net"], right["net"] - paid["net"])
+    assert want and {(r.doc, r.week_start): tuple(r)[2:] for r in p.rejected_day_pay().collect()} == want

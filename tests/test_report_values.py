@@ -68,12 +68,13 @@ def test_distinct_workers_are_near_the_count(payroll, stored):
     assert all(m == exact[d][1] and abs(n - exact[d][0]) <= max(1, 0.05 * exact[d][0]) for d, (n, m) in got.items())
 
 
-def test_overlaps_of_odd_spans(spark):
-    """Made-up marks of a few hours, many of them touching, empty or reversed, against every pair."""
+@pytest.mark.parametrize("docs, days, longest", [(8, 3, 5), (60, 20, 200), (60, 20, 60000000)])
+def test_overlaps_of_odd_spans(spark, docs, days, longest):
+    """Made-up marks of hours, days and centuries, many of them touching, empty or reversed, against every pair."""
     draw = random.Random(5)
     at = lambda h: dt.datetime(2024, 1, 5) + dt.timedelta(hours=h)
-    marks = [("f", dt.date(2024, 1, 5), i, draw.choice("abcdefgh"), at(h := draw.randrange(60)), draw.choice([None, at(h + draw.randrange(-3, 5))]))
-             for i in range(160)]
+    marks = [("f", dt.date(2024, 1, 5), i, f"d{draw.randrange(docs)}", at(h := draw.randrange(24 * days)),
+              draw.choice([None, at(h + draw.randrange(-3, 5)), at(h + draw.randrange(-min(longest, 90) // 2, longest))])) for i in range(20 * docs if docs < 9 else 4 * docs)]
     rows = spark.createDataFrame(marks + marks[:20], "source_file string, op_date date, seq int, doc string, entry_time timestamp, exit_time timestamp")
     got = {r.seq for r in attendance_anomalies(rows).where("overlapping").collect()}
     assert got == {i for _, _, i, doc, a, b in marks for _, _, j, other, c, d in marks if i != j and doc == other and b and d and c < b and d > a}
