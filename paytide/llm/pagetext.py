@@ -121,18 +121,41 @@ FURNITURE_NAMES = frozenset(
     "disclaimer discussion disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices notification "
     "pager pagination popup promo promoted promotion recommended related replies reply respond share sharing sidebar signup skip "
     "social sponsor sponsored subscribe subscription tags teaser toolbar widget widgets".split())
+#: What a compound name ends with that says no more than its beginning, as in `social-links`; `social-science` is about something else.
+GENERAL_NAMES = frozenset(
+    "area bar block body bottom box button buttons col column container content count icon icons inner item items label left link links list "
+    "main media message outer panel right row section side slot text title top unit wrap wrapper".split())
+CONTENT_NAMES = frozenset("article content entry hentry post story".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|title|textarea|iframe|object|select|button|canvas|audio|video)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|math|title|textarea|iframe|object|select|button|canvas|audio|video)(?![\w:-])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+)>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^<>]*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 
+#: What only a form around the whole page or article holds.
+WRAPPED = re.compile(r"<(?:article|main|h1|nav|header|footer)(?![\w:-])", re.I)
+FORM_END = re.compile(r"</form(?![\w:-])", re.I)
+NEXT_LINK = re.compile(r"<(/?)a(?![\w:-])", re.I)
+
+
+def compound(name: str) -> bool:
+    """Whether a class or id such as `site-footer` or `share_buttons` names page furniture."""
+    parts = [p for p in re.split(r"[^a-z]+", name) if p]
+    while len(parts) > 1 and parts[-1] in GENERAL_NAMES:
+        parts.pop()
+    return bool(parts) and parts[-1] in FURNITURE_NAMES
+
+
+def class_names(attributes: str) -> set[str]:
+    return {n for name, value in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id") for n in value.strip("\"'").lower().split()}
+
+
 def furniture(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether an element's tag, role or names mark it as something other than content."""
+    """Whether an element's tag, role or names mark it as something other than content; `inside` tells whether it stands in content."""
     if tag in FURNITURE_TAGS or tag == "header" and not inside:
         return True
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
@@ -141,8 +164,8 @@ def furniture(tag: str, attributes: str, inside: bool) -> bool:
                 or name == "role" and value in FURNITURE_ROLES:
             return True
         if name in ("class", "id") and tag not in ("html", "body", "main"):
-            found = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", value))
-            if found - {"header"} if inside else found:
+            found = {n for n in value.split() if compound(n)}
+            if found and not CONTENT_NAMES.intersection(value.split()) and not (inside and all("header" in n for n in found)):
                 return True
     return False
 
@@ -152,8 +175,8 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     texts, facts = [], []
     parts: list[str] = []
     words = linked = 0
-    open_parts: list[tuple[str, bool, bool]] = []
-    marked = inside = block_marked = in_link = False
+    open_parts: list[tuple[str, bool, bool, bool]] = []
+    marked = inside = named = block_marked = in_link = ends = False
 
     def add(text: str) -> None:
         nonlocal words, linked
@@ -181,20 +204,23 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
         tag = tag.lower()
         if tag == "a":
             in_link = not closing
+            ends = in_link and (after := NEXT_LINK.search(page, at)) is not None and after[1] == "/"
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:
             close()
-            in_link = block_marked = False
+            in_link, block_marked = in_link and ends, False  # a link that is never closed ends with its block
             if tag not in CONTAINERS:
-                block_marked = not closing and furniture(tag, attributes, inside)
+                block_marked = not closing and furniture(tag, attributes, inside or named)
             elif not closing:
-                open_parts.append((tag, marked, inside))
-                marked = marked or furniture(tag, attributes, inside)
+                open_parts.append((tag, marked, inside, named))
+                if tag != "form" or not WRAPPED.search(page, at, end.start() if (end := FORM_END.search(page, at)) else len(page)):
+                    marked = marked or furniture(tag, attributes, inside or named)
                 inside = inside or tag in ("article", "main")
-            elif any(t == tag for t, _, _ in open_parts):
+                named = named or bool(attributes) and not CONTENT_NAMES.isdisjoint(class_names(attributes))
+            elif any(part[0] == tag for part in open_parts):
                 while True:
-                    last, marked, inside = open_parts.pop()
+                    last, marked, inside, named = open_parts.pop()
                     if last == tag:
                         break
     add(page[at:])

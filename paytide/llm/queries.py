@@ -94,7 +94,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     warc.archive(table(spark, folder, "pages"), path)
     found = warc.read_archives(spark, path)
-    return found.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+    return found.select(F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         F.col("refers_to").cast("long").alias("refers_to"))
 
 

@@ -75,7 +75,7 @@ def members(blocks: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def headers(lines: bytes) -> dict[str, str]:
-    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode().split("\r\n")[1:])}
+    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n")[1:])}
 
 
 def hex_digest(labelled: str) -> str:
@@ -85,7 +85,11 @@ def hex_digest(labelled: str) -> str:
 
 
 def parse(member: bytes) -> dict:
-    """One record, framed by its Content-Length and checked against its digests."""
+    """One record, framed by its Content-Length and checked against the SHA-1 digests it has.
+
+    The payload is the body of an HTTP message, or else the whole block. That of a
+    revisit lies elsewhere, so its size is what its HTTP header says, if anything.
+    """
     head, _, rest = member.partition(b"\r\n\r\n")
     if not head.startswith(b"WARC/"):
         raise ValueError("a record must begin with its WARC version")
@@ -94,15 +98,19 @@ def parse(member: bytes) -> dict:
     block, end = rest[:size], rest[size:]
     if len(block) < size or end != b"\r\n\r\n":
         raise ValueError(f"{field['warc-record-id']}: the block does not have its Content-Length")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    revisit = field["warc-type"] == "revisit"
-    if hashlib.sha1(block).hexdigest() != hex_digest(field["warc-block-digest"]) or \
-            not revisit and hashlib.sha1(payload).hexdigest() != hex_digest(field["warc-payload-digest"]):
-        raise ValueError(f"{field['warc-record-id']}: the content does not match its digest")
+    revisit, http, payload = field["warc-type"] == "revisit", b"", block
+    if field.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    digests = {k: field[f"warc-{k}-digest"] for k in ("block", "payload") if field.get(f"warc-{k}-digest", "").lower().startswith("sha1:")}
+    for name, content in (("block", block), ("payload", None if revisit else payload)):
+        if name in digests and content is not None and hashlib.sha1(content).hexdigest() != hex_digest(digests[name]):
+            raise ValueError(f"{field['warc-record-id']}: the content does not match its digest")
+    stated = headers(http).get("content-length") if revisit else len(payload)
+    digest = hex_digest(digests["payload"]) if "payload" in digests else None if revisit else hashlib.sha1(payload).hexdigest()
     name = lambda k: unquote(field[k].removeprefix("<urn:record:").removesuffix(">")) if k in field else None
     return {"record_id": name("warc-record-id"), "uri": field.get("warc-target-uri"), "record_type": field["warc-type"],
             "refers_to": name("warc-refers-to"), "payload": None if revisit else payload,
-            "payload_bytes": int(headers(http)["content-length"]), "payload_digest": hex_digest(field["warc-payload-digest"])}
+            "payload_bytes": stated and int(stated), "payload_digest": digest}
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

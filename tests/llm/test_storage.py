@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paytide.llm import sharding, topk, warc
+from paytide.llm import queries, sharding, topk, warc
 from paytide.session import ensure_checkpoint_dir
 
 
@@ -80,3 +80,25 @@ def test_damaged_archives_are_refused():
             warc.parse(damaged)
     with pytest.raises(ValueError):
         list(warc.members(iter([record[:-20]])))
+
+
+def test_ordinary_archives(spark):
+    """Made-up records with what the standard leaves open: no digests, no HTTP length, no HTTP at all, other digests."""
+    def member(kind, name, block, **fields):
+        head = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items())
+        return gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+    http = {"Content_Type": "application/http; msgtype=response"}
+    records = [member("warcinfo", "a", b"software: x\r\n", Content_Type="application/warc-fields"), member("response", "b", b"HTTP/1.1 200 OK\r\n\r\nabc", **http),
+               member("resource", "c", b"plain\r\n\r\ntext", WARC_Block_Digest="md5:00"), member("revisit", "d", b"HTTP/1.1 200 OK\r\n\r\n", **http), member("metadata", "e", b"")]
+    got = [warc.parse(m) for m in warc.members(iter([b"".join(records)]))]
+    assert [(r["record_type"], r["payload"], r["payload_bytes"]) for r in got] == [
+        ("warcinfo", b"software: x\r\n", 13), ("response", b"abc", 3), ("resource", b"plain\r\n\r\ntext", 13), ("revisit", None, None), ("metadata", b"", 0)]
+    assert got[1]["payload_digest"] == hashlib.sha1(b"abc").hexdigest() and got[3]["payload_digest"] is None
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "x" * 2000), (None, "u", "x" * 2000), (None, None, None), (1, "u", "x" * 2000)], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in queries.archived_pages(spark, str(tmp_path)).collect())
+    assert got[2:] == [(1, 2000, "response", None)] * 2 and [r[:2] for r in got[:2]] == [(0, 0), (0, 2000)]

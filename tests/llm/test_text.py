@@ -86,6 +86,23 @@ def test_main_text():
         assert isinstance(pagetext.main_text(odd, tree), str)
 
 
+def test_ordinary_pages():
+    """Made-up pages whose parts resemble page furniture without being any."""
+    tree, long = pagetext.trained(), "A long paragraph of the text " * 9
+    def text(page):
+        return pagetext.main_text(page, tree).split("\n")
+
+    long = long.strip()
+    assert text(f"<article><video-js x=1></video-js><p>{long}<button-group></button-group><p>{long}</article>") == [long] * 2
+    assert text(f"<body><form id=all><nav><a href=/>Home</a></nav><h1>Title</h1><p>{long}</p></form>") == ["Title", long]
+    assert text(f"<body><h1>Title</h1><p>{long}</p><form><p>Please write your name and your answer to us here</form>") == ["Title", long]
+    assert text(f'<div class="post social-science"><p>{long}</div><div class="social-links"><p>{long}</div><div class=site-footer>{long}</div>') == [long]
+    related = "<a href=/b><h3>Another story that you may like to read today</h3></a>"
+    assert text(f"<article><p>{long}</article><div>{related * 3}</div>") == [long]
+    assert text(f"<header><h1>Site</h1></header><div class=content><header><h2>A good title</h2></header><p>{long}</div>") == ["A good title", long]
+    assert text(f"<p>{long}<ul><li><a href=/a>One<li><a href=/b>Two</ul><p>{long}<p>{long}")[-1] == long
+
+
 def test_links_beside_a_text_do_not_reject_it():
     tree = pagetext.trained()
     for inside, words in ((1, (1, 2, 5, 20, 400)), (0, (12, 20, 400))):
