@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.operators.audit import append_events, named, search_events
-from paytide.operators.oplog import union_operations
+from paytide.operators.oplog import union_operations, write_operation_log
 from paytide.plans import catalog, export, replay
 from paytide.plans.payroll import Payroll
 from paytide.session import new_folder, use_utc
 from paytide.sources import received, xml
+from paytide.sources.stored import read_stored
 from paytide.sources.tables import INTAKE_SCHEMAS, read_table
 from paytide.streaming import live, operations
 
@@ -36,7 +37,15 @@ def dataset(name: str) -> Callable[[SparkSession, str], DataFrame]:
     return job
 
 
-operation_log = dataset("operation_log")
+
+
+def operation_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the log to `out` by operation date (a new folder when not given) and return it."""
+    log, out = _p(spark, base).operation_log(), out or new_folder(spark, "log")
+    write_operation_log(log, out)
+    return read_stored(spark, out, log.schema).select(*log.columns)
+
+
 hire_admission = dataset("hire_admission")
 employee_state = dataset("employee_state")
 user_directory = dataset("user_directory")

@@ -285,6 +285,6 @@ def net_pay_quantiles(weekly: DataFrame, accuracy: int = 10_000) -> DataFrame:
                                              for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def distinct_workers_daily(admitted: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_workers_daily(admitted: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (admitted.groupBy(F.col("entry_date").alias("work_date"))
             .agg(F.approx_count_distinct("doc", rsd).alias("workers"), F.count("*").alias("marks")))

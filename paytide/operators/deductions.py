@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytide.operators.employees import apart
 from paytide.sources.tables import Tables
 
 
@@ -37,8 +38,7 @@ def attach_decisions(t: Tables, employees: DataFrame) -> DataFrame:
            .when(F.col("fixed_amount").isNull(), "missing_amount")
            .when(F.col("is_mandatory"), "already_attached"))
     a = a.withColumn("_pre", pre)
-    w = Window.partitionBy("doc", "deduction_type_id", F.col("_pre").isNull()) \
-        .orderBy("op_date", "source_file", "seq")
+    w = Window.partitionBy("doc", "deduction_type_id", apart(F.col("_pre").isNull())).orderBy("op_date", "source_file", "seq")
     a = a.withColumn("_n", F.row_number().over(w))
     reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(F.col("_n") > 1, "already_attached")
     return a.withColumn("reason", reason).drop("_pre", "_n")
@@ -73,7 +73,7 @@ def detach_decisions(t: Tables, employees: DataFrame, validity: DataFrame) -> Da
     d = detach_rows(t, employees).join(
         validity.select("doc", "deduction_type_id", "assoc_date"), ["doc", "deduction_type_id"], "left")
     eligible = F.col("assoc_date").isNotNull() & (F.col("op_date") >= F.col("assoc_date"))
-    w = Window.partitionBy("doc", "deduction_type_id", "_ok").orderBy("op_date", "source_file", "seq")
+    w = Window.partitionBy("doc", "deduction_type_id", apart(F.col("_ok"))).orderBy("op_date", "source_file", "seq")
     d = d.withColumn("_ok", eligible).withColumn("_n", F.row_number().over(w))
     return d.withColumn("reason", F.when(F.col("_ok") & (F.col("_n") == 1), F.lit(None).cast("string"))
                         .otherwise("not_attached")).drop("_ok", "_n")

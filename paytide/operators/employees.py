@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from paytide.sources.tables import Tables
 
 
-
 def with_copy_no(df: DataFrame) -> DataFrame:
     """Number identical deliveries of one address (source_file, op_date, seq) 1, 2, ...
 
@@ -24,6 +23,11 @@ def processing_order(*extra: str):
     return F.struct("op_date", "source_file", "seq", *extra)
 
 
+def apart(counts: F.Column) -> F.Column:
+    """A window key that leaves rows which count together and parts the others, so that those without a document share no group."""
+    return F.when(~counts, F.hash("source_file", "op_date", "seq"))
+
+
 def hire_admission_frame(t: Tables, materialize) -> DataFrame:
     """Decide every hire row, reproducing the sequential first-come rule set-based.
 
@@ -96,7 +100,7 @@ def removal_decisions(t: Tables, hired: DataFrame) -> DataFrame:
     r = t.removal_ops.join(hired.select("doc", "hired_on"), "doc", "left")
     valid = F.col("hired_on").isNotNull() & (F.col("hired_on") <= F.col("op_date"))
     # identical deliveries tie in this order; either may be the effective one
-    w = Window.partitionBy("doc", "_valid").orderBy("op_date", "source_file", "seq")
+    w = Window.partitionBy("doc", "_valid", apart(F.col("_valid"))).orderBy("op_date", "source_file", "seq")
     r = r.withColumn("_valid", valid).withColumn("_n", F.row_number().over(w))
     reason = (F.when(~F.col("_valid"), "unknown_employee")
               .when(F.col("_n") > 1, "already_removed"))

@@ -83,5 +83,5 @@ def operation_log(t: Tables) -> DataFrame:
 
 def write_operation_log(log: DataFrame, path: str) -> None:
     """Persist the log partitioned by op_date (dynamic overwrite of the dates present)."""
-    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (log.hint("rebalance", "op_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("op_date").parquet(path))
