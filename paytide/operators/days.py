@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,14 @@ def all_nodes(t: Tables) -> DataFrame:
     return out.distinct()
 
 
+def week_table(spark: SparkSession, weeks: list[dt.date]) -> DataFrame:
+    """(week_start), held in the plan itself."""
+    return spark.createDataFrame(pa.table({"week_start": pa.array(weeks, pa.date32())}))
+
+
 def week_days(spark: SparkSession, weeks: list[dt.date]) -> DataFrame:
     """Date dimension: the seven days of each payroll week -> week_start."""
-    return spark.createDataFrame([(w + dt.timedelta(days=i), w) for w in weeks for i in range(7)], "day date, week_start date")
+    return week_table(spark, weeks).select(F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("day"), "week_start")
 
 
 @dataclass
@@ -87,7 +93,7 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize, settled: Data
     """
     spark = employees.sparkSession
     clock = clock_with_employee(t, employees)
-    settled = spark.createDataFrame([], OPERATION_DAYS) if settled is None else settled
+    settled = spark.range(0).select(F.lit(None).cast("date").alias("op_date"), F.lit(True).alias("has_clock")) if settled is None else settled
     # one pass over the clock rows: per (node, entry date), whether any row is invalid on employee grounds
     pairs = materialize(
         clock.groupBy(*NODE, "entry_date").agg(F.max(F.col("emp_reason").isNotNull()).alias("_bad")), "pairs")
@@ -112,7 +118,7 @@ def resolve_calendar(t: Tables, employees: DataFrame, materialize, settled: Data
                          .select(*NODE, F.col("_alive").isNotNull().alias("committed")), "node-status")
     committed = alive.groupBy("op_date").agg(F.max("has_clock").alias("has_clock"))
     return Calendar(F.broadcast(status) if n_nodes <= BROADCAST_NODES else status,
-                    spark.createDataFrame([(w,) for w in weeks], "week_start date"),
+                    week_table(spark, weeks),
                     F.broadcast(week_days(spark, weeks)), settled.unionByName(committed), clock, iterations)
 
 
@@ -125,7 +131,7 @@ def calendar_of_all_days(t: Tables, employees: DataFrame, materialize) -> Calend
     usable = clock.where("emp_reason is null").join(days, F.col("entry_date") == days.day).where("week_start <= op_date")
     dates = (nodes.select("op_date", F.lit(False).alias("has_clock")).unionByName(usable.select("op_date", F.lit(True).alias("has_clock")))
              .groupBy("op_date").agg(F.max("has_clock").alias("has_clock")))
-    return Calendar(nodes, spark.createDataFrame([(w,) for w in weeks], "week_start date"), days, materialize(dates, "all-dates"), clock, 0)
+    return Calendar(nodes, week_table(spark, weeks), days, materialize(dates, "all-dates"), clock, 0)
 
 
 def attendance_rows(cal: Calendar) -> DataFrame:
