@@ -88,11 +88,11 @@ def test_main_text():
 
 def test_ordinary_pages():
     """Made-up pages whose parts resemble page furniture without being any."""
-    tree, long = pagetext.trained(), "A long paragraph of the text " * 9
+    tree, long = pagetext.trained(), ("A long paragraph of the text " * 9).strip()
+
     def text(page):
         return pagetext.main_text(page, tree).split("\n")
 
-    long = long.strip()
     assert text(f"<article><video-js x=1></video-js><p>{long}<button-group></button-group><p>{long}</article>") == [long] * 2
     assert text(f"<body><form id=all><nav><a href=/>Home</a></nav><h1>Title</h1><p>{long}</p></form>") == ["Title", long]
     assert text(f"<body><h1>Title</h1><p>{long}</p><form><p>Please write your name and your answer to us here</form>") == ["Title", long]
