@@ -138,31 +138,37 @@ def top_products(rows: DataFrame, is_query: str, k: int = 20, scale: int = 64,
     asked = stages.keep(blocks(vectors.where(is_query), "block", QUERY_ROWS), "queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for r in b.to_pylist():
+        place = tree = None
+        for r in (row for b in batches for i in range(b.num_rows) for row in b.slice(i, 1).to_pylist()):
+            if r["block"] is None:
+                place, tree = (r["shard"], r["width"]), pickle.loads(r["data"])
+            elif place == (r["shard"], r["width"]):
                 ids, wanted = pickle.loads(r["data"])
                 floor = np.full(len(ids), -np.inf)
                 if r["floors"]:
                     known = dict(zip(r["floors"][0]["ids"], r["floors"][0]["scores"]))
                     floor = np.array([known.get(i, -np.inf) for i in ids.tolist()])
                 best = Best(ids, wanted, floor, k)
-                best.search(pickle.loads(r["tree"]), np.arange(len(ids)))
+                best.search(tree, np.arange(len(ids)))
                 q, s, i = best.result()
                 yield pa.record_batch({"block": pa.array([r["block"]] * len(q), pa.int64()), "width": pa.array([r["width"]] * len(q), pa.int64()),
                                        "query_id": ids[q], "id": i, "score": s})
 
-    def searched(pairs: DataFrame) -> DataFrame:
-        return map_batches(pairs.select("block", "width", "data", "floors", "tree"), search,
+    def searched(asked: DataFrame) -> DataFrame:
+        """Send each block of queries to the tree of its shard, which is read once, ahead of them."""
+        both = asked.unionByName(trees.withColumnRenamed("tree", "data"), allowMissingColumns=True)
+        return map_batches(both.select("shard", "width", "block", "data", "floors").repartitionById(max(1, shards), F.col("shard").cast("int"))
+                           .sortWithinPartitions("width", F.asc_nulls_first("block")), search,
                            "block long, width long, query_id long, id long, score long")
 
     none = F.lit(None).cast("array<struct<ids: array<long>, scores: array<long>>>")
     home = asked.withColumn("shard", F.pmod("block", F.lit(max(1, shards))))
-    first = stages.keep(searched(home.withColumn("floors", none).join(trees, ["shard", "width"])), "first")
+    first = stages.keep(searched(home.withColumn("floors", none)), "first")
     kth = (first.groupBy("block", "width", "query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("s")).where(F.col("n") >= k)
            .groupBy("block", "width").agg(F.collect_list(F.struct("query_id", "s")).alias("x"))  # at most one block of queries
            .select("block", "width", F.array(F.struct(F.col("x.query_id").alias("ids"), F.col("x.s").alias("scores"))).alias("floors")))
     others = (asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(1, shards) - 1))))
               .where(F.col("shard") != F.pmod("block", F.lit(max(1, shards)))).join(kth, ["block", "width"], "left"))
-    found = first.unionByName(searched(others.join(trees, ["shard", "width"])))
+    found = first.unionByName(searched(others))
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", ranked.alias("rank"), "id", "score").where(F.col("rank") <= k)

@@ -23,7 +23,7 @@ from paytide.llm.staging import Stages, sliced
 from paytide.sources.batches import map_batches
 
 READ_BLOCK = 1 << 16
-RECORDS_PER_FILE = 5000
+FILE_BYTES = 64 << 20  # a reader holds a whole file
 FIXED_DATE = "1970-01-01T00:00:00Z"  # the same pages give the same archive
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -42,17 +42,28 @@ def record(record_id: str, uri: str | None, payload: bytes, refers_to: str | Non
     return gzip.compress(head.encode() + block + b"\r\n\r\n", compresslevel=4, mtime=0)
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write rows (record_id, uri, payload, refers_to) as archives into the new folder `path`."""
+def write_archives(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write rows (record_id, uri, payload, refers_to) as archives into the new folder `path`.
+
+    An archive holds at most `file_bytes`, or one longer record. Each task numbers
+    its archives, and those of one number share a folder.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        volume = held = 0
         for b in sliced(batches, "payload"):
             made = [record(*row) for row in zip(*(b.column(c).to_pylist() for c in ("record_id", "uri", "payload", "refers_to")))]
-            yield pa.record_batch({"value": [m[:-1] if m[-1] == 0 else m for m in made]})
+            volumes = []
+            for m in made:
+                if held and held + len(m) > file_bytes:
+                    volume, held = volume + 1, 0
+                held += len(m)
+                volumes.append(volume)
+            yield pa.record_batch({"value": [m[:-1] if m[-1] == 0 else m for m in made], "volume": pa.array(volumes, pa.int32())})
 
     rows = pages.select("record_id", "uri", "payload", "refers_to")
-    (map_batches(rows, run, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
+    (map_batches(rows, run, "value binary, volume int").select(F.col("value").cast("string"), "volume")
+     .write.partitionBy("volume").option("lineSep", "\0").text(path))
 
 
 def members(blocks: Iterator[bytes]) -> Iterator[bytes]:
@@ -117,7 +128,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row for each record under `path`, in the columns that `parse` returns.
 
     `payload` is null for revisits; `payload_bytes` and `payload_digest` are
-    those of the full payload. Damaged records raise an error.
+    those of the full payload. Damaged records raise an error. A task holds one
+    archive at a time, which can have up to 2 GB.
     """
     schema = pa.schema([("record_id", pa.string()), ("uri", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
                         ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])

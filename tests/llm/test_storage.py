@@ -65,12 +65,23 @@ def test_archives_round_trip(spark):
         assert (r.record_type, r.refers_to) == (("revisit", "9") if revisit else ("response", None))
         assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert r.payload is None if revisit else bytes(r.payload) == payload
-    text = b"".join(gzip.open(f).read() for f in glob.glob(f"{path.removeprefix('file:')}/part-*"))
+    text = b"".join(gzip.open(f).read() for f in glob.glob(f"{path.removeprefix('file:')}/*/part-*"))
     assert text.count(b"WARC/1.1\r\n") == len(pages) and b"\r\nX: y" not in text
     warc.archive(table.limit(0), path + "-none")
     assert warc.read_archives(spark, path + "-none").count() == 0
 
 
+def test_archives_are_bounded_by_bytes(spark):
+    pages = spark.range(60, numPartitions=2).select(
+        F.col("id").cast("string").alias("record_id"), F.lit("u").alias("uri"), F.lit(None).cast("string").alias("refers_to"),
+        F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)), "").cast("binary").alias("payload"))
+    path = f"{ensure_checkpoint_dir(spark)}/test-{uuid.uuid4().hex}"
+    warc.write_archives(pages, path, 10_000)
+    sizes = [len(open(f, "rb").read()) for f in glob.glob(f"{path.removeprefix('file:')}/*/part-*")]
+    assert len(sizes) > 4 and max(sizes) <= 10_000
+    assert sorted(int(r.record_id) for r in warc.read_archives(spark, path).collect()) == list(range(60))
+
+
 def test_damaged_archives_are_refused():
     record = warc.record("1", "u", b"some payload", None)
     assert warc.parse(next(warc.members(iter([record[:9], record[9:], b"\0"]))))["payload"] == b"some payload"
