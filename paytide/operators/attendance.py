@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytide.constants import DEFAULT_HOUR_LIMIT, SHIFT_HOUR_LIMITS
+from paytide.functions.skew import busy_keys, split_join
 from paytide.functions.timecalc import (hours_from_micro, micro_hours, minute_diff, round_money,
                                         split_micro_hours)
 from paytide.sources.tables import Tables
@@ -30,9 +31,14 @@ def with_hours(rows: DataFrame, t: Tables) -> DataFrame:
     return with_minutes(rows, t).withColumns(split_micro_hours(F.col("uh"), F.col("hour_limit"), F.col("is_holiday")))
 
 
+def with_shift(marks: DataFrame, shifts: DataFrame, t: Tables, how: str = "inner") -> DataFrame:
+    """Each mark with the columns of its week's shift; the marks of busy badges are split over several tasks."""
+    return split_join(marks, shifts, ["doc", "week_start"], busy_keys(t.clock_marks, "doc"), F.hash("source_file", "op_date", "seq"), how)
+
+
 def attendance_hours_rows(admitted: DataFrame, shifts: DataFrame, t: Tables) -> DataFrame:
     """Admitted clock rows having a shift for their week in `shifts`, with its columns and the split hours."""
-    return with_hours(admitted.join(shifts, ["doc", "week_start"]), t)
+    return with_hours(with_shift(admitted, shifts, t), t)
 
 
 def attendance_hours(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytide.operators.attendance import with_shift
 from paytide.operators.oplog import deduction_kind, union_operations
 from paytide.sources.tables import SCHEMAS, Tables
 
@@ -39,11 +40,11 @@ def operation_metrics(t: Tables, quarantined: DataFrame) -> DataFrame:
     return j.select(*keys, "rows", (F.col("rows") - F.col("rejected")).alias("admitted"), "rejected")
 
 
-def paid_status(admitted: DataFrame, closes: DataFrame, shifts_at_close: DataFrame) -> DataFrame:
+def paid_status(admitted: DataFrame, closes: DataFrame, shifts_at_close: DataFrame, t: Tables) -> DataFrame:
     """Admitted clock rows with the reason they are never paid (null when paid)."""
     c = F.broadcast(closes.select("week_start", "close_date"))
     s = shifts_at_close.select("doc", "week_start", F.lit(True).alias("_has_shift"))
-    j = admitted.join(c, "week_start", "left").join(s, ["doc", "week_start"], "left")
+    j = with_shift(admitted.join(c, "week_start", "left"), s, t, "left")
     reason = (F.when(F.col("close_date").isNull(), "week_never_closed")
               .when(F.col("op_date") > F.col("close_date"), "loaded_after_close")
               .when(F.col("_has_shift").isNull(), "no_shift"))

@@ -241,7 +241,7 @@ class Payroll:
     @cached_property
     def attendance_status(self) -> DataFrame:
         """All clock rows; admitted ones carry the reason they are never paid."""
-        status = qa.paid_status(self.admitted, self.closes, self.shifts_at_close)
+        status = qa.paid_status(self.admitted, self.closes, self.shifts_at_close, self.t)
         keep = ["source_file", "op_date", "seq", "doc", "entry_time", "exit_time", "admitted"]
         rejected = self.attendance.where(~F.col("admitted")).select(
             *keep, F.lit(None).cast("string").alias("unpaid_reason"))
@@ -249,7 +249,7 @@ class Payroll:
 
     @cached_property
     def unpaid(self) -> DataFrame:
-        return qa.unpaid_attendance(qa.paid_status(self.admitted, self.closes, self.shifts_at_close))
+        return qa.unpaid_attendance(qa.paid_status(self.admitted, self.closes, self.shifts_at_close, self.t))
 
     def unpaid_attendance(self) -> DataFrame:
         return self.unpaid

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paytide import Payroll
 from paytide.functions.calendar import greedy_week_starts, thursdays_in_month
+from paytide.functions.skew import busy_keys, split_join
 from paytide.functions.text import search_mode
 from paytide.functions.timecalc import hour_limit, micro_hours, minute_diff, split_micro_hours
 from paytide.operators.employees import hire_admission_frame
@@ -126,3 +127,14 @@ def test_login_audit_never_outputs_tokens(small):
     assert "password_token" not in out.columns
     codes = {r[0] for r in out.select("result_code").distinct().collect()}
     assert codes <= {None, 0, 50001, 50002}
+
+
+def test_busy_keys_are_split_without_loss(spark):
+    marks = spark.range(1000).select(F.when(F.col("id") < 700, 1).when(F.col("id") < 990, F.col("id")).alias("doc"), (F.col("id") % 3).alias("week"), "id")
+    weeks = spark.range(985).select(F.col("id").alias("doc"), F.explode(F.array(F.lit(0), F.lit(1))).alias("week"), F.lit("x").alias("shift"))
+    busy = busy_keys(marks, "doc")
+    assert [tuple(r) for r in busy.collect()] == [(1, 6)]  # 700 of 1000 rows, 125 of them in an even partition of eight
+    for how in ("inner", "left"):
+        got = split_join(marks, weeks, ["doc", "week"], busy, F.hash("id"), how)
+        assert sorted(got.select("id", "shift").collect()) == sorted(marks.join(weeks, ["doc", "week"], how).select("id", "shift").collect())
+    assert split_join(marks.limit(0), weeks, ["doc", "week"], busy_keys(marks.limit(0), "doc"), F.hash("id")).count() == 0
