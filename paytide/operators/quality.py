@@ -243,3 +243,10 @@ DQ_NULLS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, "
     f"count(*) - count({col}) AS nulls FROM {table}"
     for table, schema in SCHEMAS.items() for col in schema.fieldNames())
+
+# Repeated keys: one SELECT per key. Admitted hires have no repeats.
+DQ_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{','.join(key)}' AS key_name, concat_ws('|', {', '.join(key)}) AS key_value, "
+    f"count(*) AS occurrences, count(DISTINCT {table}) = 1 AS identical FROM {table} "
+    f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in key)} GROUP BY {', '.join(key)} HAVING count(*) > 1"
+    for table, key in UNIQUE_KEYS)

@@ -3,8 +3,9 @@
 The tables are weekly_payroll, weekly_deduction_lines, monthly_payroll,
 monthly_deductions, vacation_credits, closes, payroll_months, shift_calendar,
 employees, validity, attendance (admitted marks), hour_rows (those with a
-shift, in micro-hours), mark_status, unpaid_attendance, logins, and the
-catalogues holidays and deduction_types.
+shift, in micro-hours), mark_status, unpaid_attendance, logins, payroll_weeks,
+hires (all requests), shift_rows (those that count), removal_ops, and the
+catalogues holidays, deduction_types and app_users.
 """
 
 PAYROLL_COST_BY_POSITION_SQL = """
@@ -158,3 +159,66 @@ declared AS (
 due AS (SELECT *, round(coalesce(CASE WHEN is_percentage THEN gross * value ELSE value END, 0), 2)::DECIMAL(18, 2) AS due FROM declared)
 SELECT doc, week_start, deduction_type_id, deduction_name, charged::DECIMAL(18, 2) AS charged, due, (charged - due)::DECIMAL(18, 2) AS refund
 FROM due WHERE charged != due"""
+
+ATTENDANCE_HOURS_SQL = """
+WITH m AS (SELECT a.*, shift_name, hour_limit * 1000000 AS top, date_diff('minute', entry_time, exit_time) AS minutes,
+                  entry_date IN (SELECT holiday_date FROM holidays) AS is_holiday
+           FROM attendance a JOIN shift_calendar USING (doc, week_start)),
+worked AS (SELECT *, minutes * 1000000 // 60 AS uh FROM m)
+SELECT source_file, op_date, seq, doc, week_start, shift_name, minutes, (uh::DECIMAL(20, 0) * 0.000001)::DECIMAL(12, 6) AS hours, is_holiday,
+       (CASE WHEN is_holiday THEN 0 ELSE least(coalesce(uh, 0), top) END::DECIMAL(20, 0) * 0.000001)::DECIMAL(12, 6) AS ordinary_hours,
+       (CASE WHEN is_holiday THEN 0 ELSE greatest(coalesce(uh, 0) - top, 0) END::DECIMAL(20, 0) * 0.000001)::DECIMAL(12, 6) AS overtime_hours,
+       (CASE WHEN is_holiday THEN coalesce(uh, 0) ELSE 0 END::DECIMAL(20, 0) * 0.000001)::DECIMAL(12, 6) AS holiday_hours
+FROM worked"""
+
+UNPAID_ATTENDANCE_SQL = """
+SELECT a.source_file, a.op_date, a.seq, a.doc, a.week_start,
+       CASE WHEN close_date IS NULL THEN 'week_never_closed' WHEN a.op_date > close_date THEN 'loaded_after_close' ELSE 'no_shift' END AS reason
+FROM attendance a LEFT JOIN closes c ON a.week_start = c.week_start
+WHERE close_date IS NULL OR a.op_date > close_date
+   OR (a.doc, a.week_start) NOT IN (SELECT (doc, assigned_week) FROM shift_rows s JOIN closes k ON assigned_week = k.week_start WHERE s.op_date <= k.close_date)"""
+
+WEEKLY_VOLUNTARY_SQL = """
+SELECT doc, week_start, round(sum(CASE WHEN value > 1 THEN value ELSE gross * value END), 2) AS voluntary, count(*) AS associations
+FROM weekly_payroll JOIN validity USING (doc)
+WHERE assoc_date <= close_date AND (dissoc_date IS NULL OR dissoc_date > close_date) GROUP BY ALL"""
+
+MONTHLY_DEDUCTIONS_SQL = """
+WITH l AS (SELECT doc, date_trunc('month', week_start)::DATE AS month_start, deduction_type_id, close_date, amount FROM weekly_deduction_lines),
+started AS (SELECT doc, month_start, deduction_type_id, min(close_date) AS first_close FROM l GROUP BY ALL),
+rolled AS (SELECT doc, month_start, deduction_type_id, min(close_date) AS rolled_on
+           FROM started JOIN closes ON is_month_close AND close_date >= first_close GROUP BY ALL)
+SELECT doc, month_start, deduction_type_id, rolled_on, sum(amount) AS amount
+FROM l JOIN rolled USING (doc, month_start, deduction_type_id) WHERE close_date <= rolled_on GROUP BY ALL"""
+
+MONTHLY_PAYROLL_COMPLETE_SQL = """
+SELECT doc, date_trunc('month', week_start)::DATE AS month_start, sum(gross) AS gross, sum(total_deductions) AS total_deductions,
+       sum(net) AS net, count(*) AS weeks
+FROM weekly_payroll GROUP BY ALL"""
+
+PERIOD_STATUS_SQL = """
+SELECT 'week' AS period_kind, week_start AS period_start, week_start < (SELECT max(week_start) FROM payroll_weeks) AS is_closed,
+       week_start IN (SELECT week_start FROM closes) AS paid
+FROM payroll_weeks
+UNION ALL
+SELECT 'month', month_start, month_start < (SELECT max(month_start) FROM payroll_months) OR month_start IN (SELECT month_start FROM monthly_payroll),
+       month_start IN (SELECT month_start FROM monthly_payroll)
+FROM payroll_months"""
+
+MANDATORY_DEDUCTIONS_SQL = """
+SELECT doc, deduction_type_id, deduction_name, hired_on AS assoc_date, (rate * 100)::DECIMAL(10, 2) AS value
+FROM employees CROSS JOIN deduction_types WHERE is_mandatory"""
+
+USER_DIRECTORY_SQL = """
+SELECT username, password_token, user_type, 'catalogue' AS source, NULL AS doc, NULL AS created_on FROM app_users
+UNION ALL
+SELECT username, password_token, effective_user_type, 'hire', doc, op_date FROM hires WHERE admitted"""
+
+AUDIT_LOG_SQL = """
+SELECT 5 AS event_type_id, op_date, source_file, seq, doc, NULL::DECIMAL(12, 2) AS hours FROM hires WHERE admitted
+UNION ALL
+SELECT 10, op_date, source_file, seq, r.doc, NULL FROM removal_ops r JOIN employees e ON r.doc = e.doc AND hired_on <= op_date
+UNION ALL
+SELECT 7, op_date, source_file, seq, doc, NULL FROM shift_rows
+UNION ALL
+SELECT 8, op_date, source_file, seq, doc, round(date_diff('minute', entry_time, exit_time) / 60, 2)::DECIMAL(12, 2) FROM attendance"""

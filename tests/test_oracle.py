@@ -4,11 +4,11 @@ import duckdb
 import pytest
 
 from paytide import Payroll
-from paytide.operators.quality import DQ_DOMAIN_SQL, DQ_NULLS_SQL, DQ_ORPHANS_SQL
+from paytide.operators.quality import DQ_DOMAIN_SQL, DQ_NULLS_SQL, DQ_ORPHANS_SQL, DQ_UNIQUE_SQL
 from paytide.sources.tables import SCHEMAS
 from tests.conftest import data_dir
 
-CASES = {"dq_orphans": DQ_ORPHANS_SQL, "dq_domain": DQ_DOMAIN_SQL, "dq_nulls": DQ_NULLS_SQL}
+CASES = {"dq_orphans": DQ_ORPHANS_SQL, "dq_domain": DQ_DOMAIN_SQL, "dq_nulls": DQ_NULLS_SQL, "dq_unique": DQ_UNIQUE_SQL}
 
 
 def duck(folder: str):
@@ -19,7 +19,7 @@ def duck(folder: str):
     return con
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, sf, name):
     folder = data_dir(sf)

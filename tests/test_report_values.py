@@ -37,14 +37,15 @@ def stored(payroll, tmp_path_factory):
                             "attendance_status": "mark_status", "unpaid": "unpaid_attendance"}.items():
         setattr(p, attribute, store(name, getattr(p, attribute)))
     for name, df in {"payroll_months": p.payroll_months(), "monthly_deductions": p.monthly_deductions(), "logins": p.login_audit(),
-                     "holidays": p.t.holidays, "deduction_types": p.t.deduction_types}.items():
+                     "holidays": p.t.holidays, "deduction_types": p.t.deduction_types, "app_users": p.t.app_users, "removal_ops": p.t.removal_ops,
+                     "payroll_weeks": p.payroll_weeks(), "hires": p.hire_decisions, "shift_rows": p.shift_decisions.where("reason is null")}.items():
         store(name, df)
     return con
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report(payroll, stored, name):
-    report = getattr(payroll, name)()
+    report = getattr(payroll, name)().drop("description")  # JSON for readers, in no fixed form
     got = report.collect()
     want = stored.execute(getattr(report_sql, f"{name.upper()}_SQL"))
     assert [c[0] for c in want.description] == report.columns
