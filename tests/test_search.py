@@ -1,5 +1,6 @@
 """Answers to many searches at once against a comparison of every filter with every employee. All names are made up."""
 
+import re
 import unicodedata
 from collections import Counter
 
@@ -44,6 +45,22 @@ def test_odd_filters(spark):
     assert {(r.matched_on, r.found) for r in nobody} == {("all", 0), ("none", 0)} and len(nobody) == len(filters)
 
 
+def test_parts_stay_distributed(spark, capsys):
+    """The parts of all names outnumber the employees many times; each task keeps its share of the filters instead."""
+    employees = spark.createDataFrame([("1", "Made Up", True)], "doc string, full_name string, is_active boolean")
+    requests = spark.createDataFrame([(1, "made")], "request_id long, filter_text string")
+    store, plans = Materializer(spark), {}
+
+    def noted(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return store(df, name)
+
+    search_results(requests, employees, noted).explain()
+    assert re.search(r"ShuffledHashJoin \[matched_on#\d+, part#\d+\].*BuildRight", plans["search-matches"])
+    assert re.search(r"ShuffledHashJoin \[filter#\d+, _salt#\d+\].*BuildRight", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_searches_and_their_log(spark, tmp_path, folder):
     folder, log = data_dir(folder), str(tmp_path / "log")
