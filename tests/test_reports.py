@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytide import Payroll, jobs
+from paytide.operators.analytics import attendance_anomalies
 from paytide.operators.arrears import shift_punctuality
 from paytide.sources.received import document_receipts, type_catalog_load
 from paytide.sources.tables import INTAKE_SCHEMAS, SCHEMAS, read_table
@@ -71,6 +72,25 @@ def test_audit_trail_is_appended_once(spark, tmp_path):
     assert again.where("event_type_id = 11").count() == searches > 0
 
 
+def before_shuffles(df, capsys):
+    """The operators through which input goes before it is shuffled or broadcast."""
+    df.explain()
+    above, found = [], []
+    for line in capsys.readouterr().out.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [x for x in above if x[0] < depth] + [(depth, line.strip(" :+-*").split("(")[0].split(" ")[0])]
+        if "Scan" in line:
+            names = [name for _, name in above]
+            found += names[max((i for i, n in enumerate(names) if n.endswith("Exchange")), default=-1) + 1:]
+    return found
+
+
+def test_marks_are_shuffled_before_they_are_sorted(spark, capsys):
+    row = (("f", dt.date(2024, 1, 5), 1, "a", WHEN, WHEN, dt.date(2024, 1, 5)),)
+    marks = spark.createDataFrame(row, "source_file string, op_date date, seq int, doc string, entry_time timestamp, exit_time timestamp, week_start date")
+    assert not any("Sort" in name for name in before_shuffles(attendance_anomalies(marks), capsys))
+
+
 def test_punctuality(spark):
     at = lambda day, h, m: dt.datetime(2024, 1, day, h, m, 30)
     marks = [("a", "Noche", at(8, 22, 10), at(9, 5, 0)), ("a", "Noche", at(9, 21, 50), None), ("a", "Noche", at(11, 0, 5), at(11, 6, 5)),
