@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytide import Payroll, jobs
-from paytide.operators.analytics import attendance_anomalies
+from paytide.operators.analytics import attendance_anomalies, repeated_marks
 from paytide.operators.arrears import shift_punctuality
 from paytide.sources.received import document_receipts, type_catalog_load
 from paytide.sources.tables import INTAKE_SCHEMAS, SCHEMAS, read_table
@@ -85,10 +85,12 @@ def before_shuffles(df, capsys):
     return found
 
 
-def test_marks_are_shuffled_before_they_are_sorted(spark, capsys):
+def test_marks_are_shuffled_before_they_are_sorted_or_grouped(spark, capsys):
     row = (("f", dt.date(2024, 1, 5), 1, "a", WHEN, WHEN, dt.date(2024, 1, 5)),)
     marks = spark.createDataFrame(row, "source_file string, op_date date, seq int, doc string, entry_time timestamp, exit_time timestamp, week_start date")
     assert not any("Sort" in name for name in before_shuffles(attendance_anomalies(marks), capsys))
+    shifts = spark.createDataFrame([], "doc string, week_start date")
+    assert not any("Aggregate" in name for name in before_shuffles(repeated_marks(marks, shifts), capsys))
 
 
 def test_punctuality(spark):
