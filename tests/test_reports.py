@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytide import Payroll, jobs
+from paytide.operators import audit
 from paytide.operators.analytics import attendance_anomalies, repeated_marks
 from paytide.operators.arrears import shift_punctuality
 from paytide.sources.received import document_receipts, type_catalog_load
@@ -72,6 +73,21 @@ def test_audit_trail_is_appended_once(spark, tmp_path):
     assert again.where("event_type_id = 11").count() == searches > 0
 
 
+def test_only_days_in_the_log_are_compared_with_it(spark, tmp_path, monkeypatch):
+    def events(*rows):
+        return spark.createDataFrame(rows, "day int, seq int").selectExpr(
+            "date_add(date'2024-01-05', day) op_date", "seq", "cast(null as timestamp) posted_at", "1 event_type_id")
+
+    compared, add = [], audit.add_missing
+    monkeypatch.setattr(audit, "add_missing", lambda rows, *a: (compared.append({r.op_date.day for r in rows.collect()}), add(rows, *a)))
+    log = str(tmp_path / "log")
+    first = audit.append_events(events((0, 1), (0, 1), (1, 2)), log)
+    assert first.count() == 3 and not compared
+    again = audit.append_events(events((1, 2), (1, 2), (1, 3), (2, 4), (2, 4)), log)
+    assert sorted((r.op_date.day, r.seq) for r in again.collect()) == [(5, 1), (5, 1), (6, 2), (6, 2), (6, 3), (7, 4), (7, 4)]
+    assert compared == [{6}]
+
+
 def before_shuffles(df, capsys):
     """The operators through which input goes before it is shuffled or broadcast."""
     df.explain()
