@@ -11,6 +11,7 @@ from paytide import Payroll, jobs
 from paytide.operators import audit
 from paytide.operators.analytics import attendance_anomalies, repeated_marks
 from paytide.operators.arrears import shift_punctuality
+from paytide.plans.export import write_by_doc
 from paytide.sources.received import document_receipts, type_catalog_load
 from paytide.sources.tables import INTAKE_SCHEMAS, SCHEMAS, read_table
 from tests.conftest import data_dir
@@ -88,6 +89,19 @@ def test_only_days_in_the_log_are_compared_with_it(spark, tmp_path, monkeypatch)
     assert compared == [{6}]
 
 
+def test_each_employee_has_one_file_and_a_busy_badge_several(spark, tmp_path):
+    weeks = spark.range(2000).selectExpr("if(id % 2 = 0, 'busy', concat('d', id % 50)) doc", "cast(id as int) n")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would all go to one task
+    try:
+        write_by_doc(weeks, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {d.name.removeprefix("doc="): len(list(d.glob("*.parquet"))) for d in (tmp_path / "out").glob("doc=*")}
+    assert files.pop("busy") > 1 and len(files) == 25 and set(files.values()) == {1}
+    written = spark.read.parquet(str(tmp_path / "out")).select("doc", "n")
+    assert written.count() == 2000 and written.exceptAll(weeks).count() == 0
+
+
 def before_shuffles(df, capsys):
     """The operators through which input goes before it is shuffled or broadcast."""
     df.explain()
