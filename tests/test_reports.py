@@ -11,6 +11,7 @@ from paytide import Payroll, jobs
 from paytide.operators import audit
 from paytide.operators.analytics import attendance_anomalies, repeated_marks
 from paytide.operators.arrears import shift_punctuality
+from paytide.operators.days import rejected_rows
 from paytide.plans.export import write_by_doc
 from paytide.sources.received import document_receipts, type_catalog_load
 from paytide.sources.tables import INTAKE_SCHEMAS, SCHEMAS, read_table
@@ -167,3 +168,14 @@ def test_types_are_loaded_once_and_linked(spark, tmp_path):
         got = [tuple(r) for r in type_catalog_load(docs, str(tmp_path)).collect()]
         assert len(got) == len(want) and set(got) == want
         assert sorted(r.document_id for r in spark.read.parquet(f"{tmp_path}/rejected").collect()) == [3, 4, 5, 6, 90, 91]
+
+
+def test_paid_weeks_hold_what_payroll_and_deduction_lines_need(payroll):
+    for result in (payroll.weekly_payroll(), payroll.weekly_deduction_lines(), payroll.weekly_voluntary()):
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_admitted_and_rejected_marks_are_all_marks(payroll):
+    marks, found = payroll.attendance_admission(), payroll.admitted_attendance()
+    found = found.unionByName(rejected_rows(payroll.calendar).select(*marks.columns))
+    assert found.exceptAll(marks).count() == 0 and marks.exceptAll(found).count() == 0
