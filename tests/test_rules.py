@@ -12,7 +12,7 @@ from paytide.functions.skew import busy_keys, split_join
 from paytide.functions.text import search_mode
 from paytide.functions.timecalc import hour_limit, micro_hours, minute_diff, split_micro_hours
 from paytide.operators.employees import hire_admission_frame
-from paytide.session import Materializer
+from paytide.session import READ_CONF, Materializer
 from paytide.sources.tables import SCHEMAS, read_tables
 from tests.conftest import data_dir
 
@@ -138,3 +138,13 @@ def test_busy_keys_are_split_without_loss(spark):
         got = split_join(marks, weeks, ["doc", "week"], busy, F.hash("id"), how)
         assert sorted(got.select("id", "shift").collect()) == sorted(marks.join(weeks, ["doc", "week"], how).select("id", "shift").collect())
     assert split_join(marks.limit(0), weeks, ["doc", "week"], busy_keys(marks.limit(0), "doc"), F.hash("id")).count() == 0
+
+
+def test_marks_are_read_in_small_pieces_unless_the_session_says_otherwise(spark):
+    spark.conf.unset(READ_CONF)
+    Payroll.from_path(spark, data_dir("sf0.001"))
+    assert spark.conf.get(READ_CONF) == "16m"
+    spark.conf.set(READ_CONF, "8m")
+    Payroll.from_path(spark, data_dir("sf0.001"))
+    assert spark.conf.get(READ_CONF) == "8m"
+    spark.conf.unset(READ_CONF)
